@@ -10,9 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.operators import cleaning, profiling
+from tillstar.operators import audits, cleaning, profiling
+from tillstar.operators.approx import approx_customers_by_country
 from tillstar.operators.warehouse import (
     dim_customer,
     dim_product,
@@ -219,5 +219,50 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_count(read_landed_lines(spark, data_dir), BUSINESS_COLUMNS)
 
 
-def fact_count_check(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.count(F.lit(1)).alias("rows"))
+def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key presence and uniqueness of the four keyed warehouse tables."""
+    wh = warehouse_for(spark, data_dir)
+    parts = [
+        audits.primary_key_audit(wh.table(name), key, name)
+        for name, key in (
+            ("dim_customer", "customer_id"),
+            ("dim_product", "product_id"),
+            ("dim_time", "time_id"),
+            ("fact_sales", "sales_id"),
+        )
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and orphan references of the fact to its three dimensions."""
+    wh = warehouse_for(spark, data_dir)
+    fact = wh.table("fact_sales")
+    parts = [
+        audits.foreign_key_audit(fact, wh.table(dim), key)
+        for dim, key in (("dim_product", "product_id"), ("dim_customer", "customer_id"), ("dim_time", "time_id"))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def column_limits_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.column_limits_audit(read_landed_lines(spark, data_dir))
+
+
+def ambiguous_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    return audits.ambiguous_dimension_keys(
+        wh.table("staging"), wh.table("dim_product"), wh.table("dim_customer"), wh.table("fact_sales")
+    )
+
+
+def fact_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    return audits.fact_inflation_audit(wh.table("staging"), wh.table("fact_sales"))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_customers_by_country(read_landed_lines(spark, data_dir))
