@@ -39,9 +39,19 @@ def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
     return F.to_timestamp_ntz(_col(c), F.lit(fmt))
 
 
-def try_parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Text to wall-clock timestamp; bad or impossible text gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+# Strict 'yyyy-MM-dd HH:mm:ss' text, captured part by part.
+WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def try_parse_timestamp(c: Column | str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text to a wall-clock timestamp; other or impossible text
+    (31 February, hour 25) gives null. No time zone is involved."""
+    c = _col(c)
+    part = [F.regexp_extract(c, WALL_CLOCK_PATTERN, i).cast("int") for i in range(1, 7)]
+    return F.when(
+        c.rlike(WALL_CLOCK_PATTERN),
+        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(8,6)")),
+    )
 
 
 def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.quantiles import exact_quantile
+from tillstar.operators.quantiles import exact_quantiles_of
 from tillstar.schemas import BUSINESS_COLUMNS
 
 
@@ -41,52 +41,63 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_value(df: DataFrame, name: str) -> tuple[DataFrame, bool]:
+def _is_time(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (T.TimestampNTZType, T.TimestampType, T.DateType))
+
+
+def _value_expr(df: DataFrame, name: str):
     """The column as doubles; times become wall-clock seconds since 1970-01-01."""
-    f = df.schema[name]
     c = F.col(f"`{name}`")
-    if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+    if _is_time(df, name):
         micros = F.timestamp_diff(
             "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz")
         )
-        return df.select((micros / F.lit(1_000_000.0)).alias("v")), True
-    return df.select(c.cast("double").alias("v")), False
+        return micros / F.lit(1_000_000.0)
+    return c.cast("double")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each listed column.
 
     Times are seconds since 1970-01-01 wall-clock and get no deviation.
-    Null and NaN values are skipped.
+    Null and NaN values are skipped. One pass computes the moments of every
+    column; one more aggregate per column gives its three quartiles.
     """
     spark: SparkSession = df.sparkSession
+    values = {name: _is_time(df, name) for name in columns}
+    aggs = []
+    projected = df.select(*[_value_expr(df, name).alias(f"v{i}") for i, name in enumerate(columns)])
+    for i, name in enumerate(columns):
+        x = F.when(~F.isnan(f"v{i}"), F.col(f"v{i}"))
+        aggs += [
+            F.count(x).alias(f"count{i}"),
+            F.avg(x).alias(f"mean{i}"),
+            F.stddev_samp(x).alias(f"std{i}"),
+            F.min(x).alias(f"min{i}"),
+            F.max(x).alias(f"max{i}"),
+            F.approx_count_distinct(x, 0.05).alias(f"d{i}"),
+        ]
+    s = projected.agg(*aggs).first()
     rows = []
-    for name in columns:
-        values, is_time = _numeric_value(df, name)
-        values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
-        s = values.agg(
-            F.count("v").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            F.max("v").alias("max"),
-        ).first()
-        count = int(s["count"])
-        qs = {}
-        for label, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            qs[label] = exact_quantile(values, "v", q)[1] if count else None
-        std = None if (is_time or count < 2) else s["std"]
+    for i, name in enumerate(columns):
+        count = int(s[f"count{i}"])
+        if count:
+            one = projected.select(F.col(f"v{i}").alias("v"))
+            _, qv = exact_quantiles_of(one, "v", [0.25, 0.5, 0.75], distinct_hint=int(s[f"d{i}"]))
+        else:
+            qv = [None, None, None]
+        std = None if (values[name] or count < 2) else s[f"std{i}"]
         rows.append(
             (
                 name,
                 count,
-                s["mean"] if count else None,
+                s[f"mean{i}"] if count else None,
                 float(std) if std is not None else None,
-                s["min"] if count else None,
-                qs["p25"],
-                qs["p50"],
-                qs["p75"],
-                s["max"] if count else None,
+                s[f"min{i}"] if count else None,
+                qv[0],
+                qv[1],
+                qv[2],
+                s[f"max{i}"] if count else None,
             )
         )
     schema = (

@@ -100,36 +100,68 @@ def _order_statistics(
             width *= 4
 
 
-def exact_quantile(df: DataFrame, col: str, q: float) -> tuple[int, float | None]:
-    """(n, value) of the exact, linearly interpolated q-quantile of a column."""
+def exact_quantiles_of(
+    df: DataFrame, col: str, qs: Sequence[float], distinct_hint: int | None = None
+) -> tuple[int, list[float | None]]:
+    """(n, values) of exact, linearly interpolated quantiles of one column.
+
+    ``distinct_hint`` (an estimate of the number of distinct values, e.g. from
+    ``approx_count_distinct`` in an earlier pass) skips the sizing pass.
+    """
     counts = _value_counts(df, col)
-    stats = counts.agg(
-        F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")
-    ).first()
-    distinct, n = int(stats["d"]), int(stats["rows"])
+    if distinct_hint is None or distinct_hint > DISTINCT_LIMIT // 2:
+        stats = counts.agg(F.count(F.lit(1)).alias("d")).first()
+        distinct_hint = int(stats["d"])
+    if distinct_hint <= DISTINCT_LIMIT:
+        row = counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.percentile(F.col("v"), F.array(*[F.lit(float(q)) for q in qs]), F.col("n")).alias("p"),
+        ).first()
+        n = int(row["rows"])
+        if n == 0:
+            return 0, [None for _ in qs]
+        return n, [float(x) for x in row["p"]]
+    n = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     if n == 0:
-        return 0, None
-    if distinct <= DISTINCT_LIMIT:
-        value = counts.agg(F.percentile(F.col("v"), F.lit(q), F.col("n"))).first()[0]
-        return n, float(value)
-    h = q * (n - 1)
-    k = int(math.floor(h))
-    ranks = [k] + ([k + 1] if k + 1 < n else [])
+        return 0, [None for _ in qs]
     raw = df.select(F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")
     )
-    values = _order_statistics(raw, counts, ranks)
-    x0 = values[k]
-    x1 = values.get(k + 1, x0)
-    return n, x0 + (h - k) * (x1 - x0)
+    out = []
+    for q in qs:
+        h = q * (n - 1)
+        k = int(math.floor(h))
+        ranks = [k] + ([k + 1] if k + 1 < n else [])
+        values = _order_statistics(raw, counts, ranks)
+        x0 = values[k]
+        x1 = values.get(k + 1, x0)
+        out.append(x0 + (h - k) * (x1 - x0))
+    return n, out
+
+
+def exact_quantile(df: DataFrame, col: str, q: float) -> tuple[int, float | None]:
+    """(n, value) of the exact, linearly interpolated q-quantile of a column."""
+    n, values = exact_quantiles_of(df, col, [q])
+    return n, values[0]
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> tuple[int, dict[str, float | None]]:
-    """Exact q-quantile of several columns over the same rows; (row count, limits)."""
+    """Exact q-quantile of several columns over the same rows; (row count, limits).
+
+    One pass sizes every column (row count and a distinct-value estimate),
+    then one aggregate per column finishes it.
+    """
+    sizing = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols],
+    ).first()
+    n = int(sizing["_n"])
+    if n == 0:
+        return 0, {c: None for c in cols}
     limits: dict[str, float | None] = {}
-    n = 0
     for c in cols:
-        n, limits[c] = exact_quantile(df, c, q)
+        _, values = exact_quantiles_of(df, c, [q], distinct_hint=int(sizing[c]))
+        limits[c] = values[0]
     return n, limits
 
 
