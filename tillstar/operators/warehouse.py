@@ -24,9 +24,13 @@ from tillstar.operators.keys import add_dense_key
 from tillstar.schemas import FACT_ORDER, STAGING_COLUMNS, WIDE_COLUMNS
 
 
-def stage_lines(clean: DataFrame) -> DataFrame:
-    """Typed staging rows from clean lines: lower-case names, cents, exact ids."""
+def stage_lines(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staging rows from clean lines: lower-case names, cents, exact ids.
+
+    ``carry`` names extra columns passed through unchanged (e.g. a batch date).
+    """
     return clean.select(
+        *carry,
         F.col("InvoiceNo").alias("invoiceno"),
         F.col("StockCode").alias("stockcode"),
         F.col("Description").alias("description"),
