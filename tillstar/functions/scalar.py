@@ -55,7 +55,7 @@ def try_parse_timestamp(c: Column | str) -> Column:
 
 
 def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
-    """Round a double to cents, half away from zero, judged on its shortest text.
+    """Round a double to cents, half away from zero, decided on its shortest text.
 
     Going through text means 1.005 gives 1.01 and 0.001 gives 0.00, as a
     database reading the value from a CSV file would store it.

@@ -108,18 +108,18 @@ def knn_regress(
         )
         nearest = Window.partitionBy("qu", "qs").orderBy("d2", "t_id")
         top = pairs.withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= k)
-        judged = top.groupBy("qu", "qs").agg(
+        scored = top.groupBy("qu", "qs").agg(
             F.count(F.lit(1)).alias("found"),
             F.max("d2").alias("kth"),
             F.avg("t_y").alias("predicted"),
         )
         limit2 = (F.lit(width).cast(num) * F.lit(width).cast(num))
-        judged = materialize(
-            judged.withColumn("final", (F.col("found") >= k) & (F.col("kth") <= limit2))
+        scored = materialize(
+            scored.withColumn("final", (F.col("found") >= k) & (F.col("kth") <= limit2))
         )
-        done_parts.append(judged.where("final").select("qu", "qs", "predicted"))
+        done_parts.append(scored.where("final").select("qu", "qs", "predicted"))
         open_rows = materialize(
-            open_rows.join(judged.where("final").select("qu", "qs"), ["qu", "qs"], "left_anti")
+            open_rows.join(scored.where("final").select("qu", "qs"), ["qu", "qs"], "left_anti")
         )
         if open_rows.limit(1).count() == 0:
             break

@@ -4,7 +4,7 @@ Each file's text is split into records on an executor with Python's ``csv``
 module (quoted fields may hold line breaks, so a file is read whole by one
 task; scale comes from many files). Everything after that is Spark: typing
 by position with ``try_cast``, the first failing rule per record, and the
-file-level verdict as an anti-join against files with a bad record.
+file-level decision as an anti-join against files with a bad record.
 """
 
 from __future__ import annotations
