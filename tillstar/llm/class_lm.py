@@ -34,11 +34,21 @@ OWN_CLASS_SHARE = 2e-4
 ENDINGS = 512
 EXCHANGES = 4
 #: Text that shares one list of distinct words.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 #: Closes every text; no word can be blank.
 END = b" "
 
-BLOCKS = "docs array<long>, held_out array<boolean>, lengths array<int>, codes binary, words array<binary>, counts array<long>"
+BLOCKS = "docs array<long>, held_out array<boolean>, lengths array<int>, codes binary, words array<binary>, counts array<int>"
+
+
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Word numbers, compressed byte by byte of the integers, as most have empty upper bytes."""
+    return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_codes(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -49,8 +59,8 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             codes = np.concatenate(coded)
             learnt = np.repeat(~np.array(held), [len(c) for c in coded])
             counts = np.bincount(codes[learnt], minlength=len(numbers))
-            row = [ids, held, [len(c) for c in coded], codes.astype("<i4").tobytes(), list(numbers), counts]
-            kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+            row = [ids, held, [len(c) for c in coded], pack_codes(codes), list(numbers), counts.astype(np.int32)]
+            kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()))
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], [c.split()[0] for c in BLOCKS.split(", ")])
 
         def fresh() -> defaultdict:
@@ -139,7 +149,7 @@ def _transitions(blocks: DataFrame, units: dict[bytes, int], size: int) -> np.nd
         found = np.zeros(size * size, np.int64)
         for batch in batches:
             for held, lengths, codes, words in zip(*(batch.column(c) for c in ("held_out", "lengths", "codes", "words"))):
-                unit = units_of(words.as_py(), shared.value)[np.frombuffer(codes.as_py(), "<i4")]
+                unit = units_of(words.as_py(), shared.value)[unpack_codes(codes.as_py(), sum(lengths.as_py()))]
                 learnt = np.repeat(~np.array(held.as_py()), lengths.as_py())
                 previous = np.concatenate([[shared.value[END]], unit[:-1]])  # the text before ends in an end
                 found += np.bincount(previous[learnt] * size + unit[learnt], minlength=size * size)
@@ -204,15 +214,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, classes, log_chance, in_class, unseen, n_tokens, n_words = model.value
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = {k: batch.column(k)[i].as_py() for k in ("docs", "held_out", "lengths", "codes", "words")}
                 count = np.zeros(len(row["words"]), np.int64)
-                if row["at"]:
-                    count[row["at"]] = row["n"]
+                if batch.column("at")[i].is_valid:
+                    count[batch.column("at")[i].values.to_numpy()] = batch.column("n")[i].values.to_numpy()
                 own = classes[units_of(row["words"], units)]
                 base = np.log10((count + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
                 seen = (1 - unseen[own]) * count / np.maximum(in_class[own], 1)
                 emitted = np.log10(np.where(count > 0, seen, unseen[own]))
-                codes = np.frombuffer(row["codes"], "<i4")
+                codes = unpack_codes(row["codes"], sum(row["lengths"]))
                 kinds = own[codes]
                 previous = np.concatenate([[classes[units[END]]], kinds[:-1]])
                 starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]]).astype(int)
