@@ -50,7 +50,51 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(array, categorize=False)
 
 
-def _one_parent_each(edges: DataFrame) -> tuple[int, int]:
+def runs(batches: Iterable[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+    """The rows of each key, from batches in which rows of equal keys follow one another."""
+
+    def numbers(rows: pa.Table) -> np.ndarray:
+        return np.stack([rows.column(k).to_numpy() for k in keys], axis=1)
+
+    def cut(rows: pa.Table) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+        found = numbers(rows)
+        cuts = [0, *(np.flatnonzero((found[1:] != found[:-1]).any(axis=1)) + 1).tolist(), len(found)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield tuple(map(int, found[start])), rows.slice(start, end - start)
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*held, batch])
+        found = numbers(rows)
+        open_from = int(np.argmax((found == found[-1]).all(axis=1)))
+        if open_from:
+            yield from cut(rows.slice(0, open_from))
+        held = rows.slice(open_from).to_batches()
+    if held:
+        yield from cut(pa.Table.from_batches(held))
+
+
+def in_block_pairs(members: DataFrame, key: str, block: int) -> DataFrame:
+    """Rows of (key, id) dealt so that any two ids of a key meet in one of its pairs of blocks.
+
+    A key's ids are split into blocks of about ``block``. Each row is given once
+    for every block of its key, under ``low`` and ``high``, with its own block in
+    ``part``; so no task holds more than two blocks. Keys of one row are left out.
+    """
+    crowded = members.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / block).cast("int").alias("__blocks"))
+    return (
+        members.join(crowded, key)
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("__blocks")).cast("int"))
+        .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
+        .withColumn("low", F.least("part", "__other"))
+        .withColumn("high", F.greatest("part", "__other"))
+        .drop("__blocks", "__other")
+    )
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     """A fingerprint of an edge table that changes whenever an edge does."""
     row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
     return int(row[0]), int(row[1] or 0)
@@ -71,7 +115,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct()
     )
     e = materialize(e)
-    seen = _one_parent_each(e)
+    seen = _fingerprint(e)
     while True:
         both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -90,7 +134,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .distinct()
         )
         e = materialize(small)
-        now = _one_parent_each(e)
+        now = _fingerprint(e)
         if now == seen:
             break
         seen = now

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import connected_components
+from tillstar.llm.common import connected_components, in_block_pairs, runs
 from tillstar.session import materialize, shuffle_partitions
 
 COSINE = 0.95
@@ -145,35 +145,15 @@ def _compare(cell: int, low: int, high: int, group: dict[str, np.ndarray]) -> pa
 
 def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the vectors of each (cell, low, high), whose rows follow one another."""
-    held: list[pa.RecordBatch] = []
-
-    def done(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys = np.stack([rows.column(k).to_numpy() for k in ("cell", "low", "high")], axis=1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts, cuts[1:]):
-            part = rows.slice(start, end - start)
-            vectors = _lists(part.column("embedding"))
-            sizes = {len(v) for v in vectors}
-            if len(vectors) < 2 or len(sizes) > 1:
-                continue
-            units = np.stack(vectors)
-            group = {
-                "id": part.column("id").to_numpy(), "copies": part.column("copies").to_numpy(), "part": part.column("part").to_numpy(),
-                "cells": np.array(part.column("cells").to_pylist()), "unit": units / np.linalg.norm(units, axis=1, keepdims=True),
-            }
-            yield _compare(*map(int, keys[start]), group)
-
-    for batch in batches:
-        held.append(batch)
-        rows = pa.Table.from_batches(held)
-        last = [rows.column(k)[-1].as_py() for k in ("cell", "low", "high")]
-        keys = np.stack([rows.column(k).to_numpy() for k in ("cell", "low", "high")], axis=1)
-        open_from = int(np.argmax((keys == last).all(axis=1)))
-        if open_from:
-            yield from done(rows.slice(0, open_from))
-        held = rows.slice(open_from).to_batches()
-    if held:
-        yield from done(pa.Table.from_batches(held))
+    for key, rows in runs(batches, ("cell", "low", "high")):
+        vectors = _lists(rows.column("embedding"))
+        if len(vectors) < 2 or len({len(v) for v in vectors}) > 1:
+            continue
+        units = np.stack(vectors)
+        group = {k: rows.column(k).to_numpy() for k in ("id", "copies", "part")}
+        group["cells"] = np.array(rows.column("cells").to_pylist())
+        group["unit"] = units / np.linalg.norm(units, axis=1, keepdims=True)
+        yield _compare(*key, group)
 
 
 def near_vector_groups(vectors: DataFrame) -> DataFrame:
@@ -190,15 +170,7 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     kind = vectors.schema["embedding"].dataType.simpleString()
     hashed = materialize(distinct.mapInArrow(_hash, f"embedding {kind}, id long, copies long, cells array<long>"))
     entered = hashed.select(F.explode(F.array_distinct("cells")).alias("cell"), "id")
-    crowded = entered.groupBy("cell").count().where("count > 1").select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    rows = (
-        entered.join(crowded, "cell")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id")
-        .join(hashed, "id")
-    )
+    rows = in_block_pairs(entered, "cell", BLOCK).join(hashed, "id")
     width = shuffle_partitions(vectors.sparkSession)
     found = materialize(
         rows.repartition(width, "cell", "low", "high")

@@ -4,10 +4,11 @@ A document is its set of distinct five-word shingles. Two permutations give a
 whole signature: the first scatters the shingles, the second, shifted by one
 place for each coordinate, yields that coordinate's minimum. Documents that
 agree on a band of coordinates meet in a bucket. Copies with equal sets are
-merged first. Each bucket member is then compared with the bucket's smallest
-document, which joins large groups with as many comparisons as members, and
-only members that still belong to different groups are compared with each
-other. Every link is confirmed on the full shingle sets.
+merged first. Each bucket member is then compared with one document of the
+bucket, twice over, which joins large groups with as many comparisons as
+members. Members that still belong to different groups are then compared with
+each other, a block of the bucket at a time, and only links that join groups
+leave the task. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import connected_components, hash_words, text_batches
-from tillstar.session import materialize
+from tillstar.llm.common import connected_components, hash_words, in_block_pairs, runs, text_batches
+from tillstar.session import materialize, shuffle_partitions
 
 WORDS_PER_SHINGLE = 5
 #: Links need ``100 * shared >= SIMILARITY * united`` shingles.
 SIMILARITY = 75
 #: Two documents at the threshold miss all 24 bands of four about once in 10,000 times.
 BANDS, ROWS = 24, 4
+#: Documents of one bucket that a task holds on either side of a comparison.
+BLOCK = 1024
 
 _U64, _U32 = np.uint64, np.uint32
 _BASE = _U64(0x9E3779B97F4A7C15)
@@ -138,6 +141,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").where(100 * shared >= SIMILARITY * united).select("a", "b")
 
 
+def _likely(n: Column, m: Column) -> Column:
+    """Sets more unequal in size cannot be similar enough."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY
+
+
+def _with_one(members: DataFrame, choice: Column) -> DataFrame:
+    """Pairs (a, b) of each bucket's member of least ``choice`` with the others outside its group."""
+    one = members.groupBy("bucket").agg(F.min_by(F.struct("id", "n", "component"), choice).alias("one"))
+    others = members.join(one, "bucket").where((F.col("component") != F.col("one.component")) & _likely(F.col("n"), F.col("one.n")))
+    return others.select(F.least("id", "one.id").alias("a"), F.greatest("id", "one.id").alias("b")).distinct()
+
+
+def _joining(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different groups of the same bucket, as few as join them all."""
+    for (_, low, high), rows in runs(batches, ("bucket", "low", "high")):
+        part, ids, component = (rows.column(k).to_numpy() for k in ("part", "id", "component"))
+        component = component.copy()
+        lists = rows.column("shingles").combine_chunks()
+        sizes, starts = np.diff(lists.offsets.to_numpy()), lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        _, shingles = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        marked = np.zeros(len(shingles) + 1, np.int32)
+        found: list[tuple[int, int]] = []
+        for i in np.flatnonzero(part == low):
+            if not ((part == high) & (component != component[i])).any():
+                continue
+            own = shingles[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[shingles], starts)
+            marked[own] = 0
+            linked = (100 * shared >= SIMILARITY * (sizes + sizes[i] - shared)) & (part == high)
+            for other in set(component[linked].tolist()) - {component[i]}:
+                found.append((int(ids[i]), other))
+                component[component == other] = component[i]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _open_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups under ``links``, and the members of buckets that hold more than one group."""
+    groups = connected_components(links)
+    placed = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return groups, materialize(placed.join(split.where("low < high").select("bucket"), "bucket"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -149,38 +196,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = materialize(docs.mapInArrow(_sign, SIGNED))
     same = ["digest_a", "digest_b", "n_shingles"]
     distinct = materialize(
-        signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        signed.where("n_shingles > 0")
+        .groupBy(*same)
+        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     )
     bucketed = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("n"))
-    shared = bucketed.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.count(F.lit(1)).alias("size"))
-    members = materialize(bucketed.join(shared.where("size > 1").drop("size"), "bucket"))
-    def likely(n: Column, m: Column) -> Column:
-        """Sets so unequal in size cannot be similar enough."""
-        return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY
-
-    to_least = members.where((F.col("id") != F.col("least.id")) & likely(F.col("n"), F.col("least.n")))
-    pairs = to_least.select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
+    shared = bucketed.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = materialize(bucketed.join(shared, "bucket").withColumn("component", F.col("id")))
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(
         docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_list_shingles, "id long, shingles array<long>")
     )
-    links = materialize(_confirmed(pairs, sets))
-    groups = connected_components(links)
-
-    placed = members.drop("least").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = materialize(placed.join(split.where("low < high").select("bucket"), "bucket"))
-    other = open_.select("bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = (
-        open_.join(other, "bucket")
-        .where((F.col("component") < F.col("other")) & likely(F.col("n"), F.col("m")))
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = materialize(_confirmed(across, sets))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    # first every bucket's smallest document, the same one in most of a group's buckets; then any one
+    links = materialize(_confirmed(_with_one(members, F.col("id")), sets))
+    _, members = _open_members(members, links)
+    links = materialize(links.union(_confirmed(_with_one(members, F.xxhash64("id", "bucket")), sets)))
+    groups, members = _open_members(members, links)
+    if not members.isEmpty():
+        width = shuffle_partitions(docs.sparkSession)
+        joining = (
+            in_block_pairs(members, "bucket", BLOCK)
+            .join(sets, "id")
+            .select("bucket", "low", "high", "part", "id", "component", "shingles")
+            .repartition(width, "bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high")
+            .mapInArrow(_joining, "a long, b long")
+        )
+        groups = connected_components(links.union(joining))
 
     found = (
         signed.drop("bands")
