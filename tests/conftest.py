@@ -70,12 +70,33 @@ def rows_of_spark(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def rows_of_duckdb(sql: str, data_dir: str, tables=("invoice_lines",)):
+@pytest.fixture(scope="session")
+def warehouse_views(spark, scratch_dir):
+    """Paths of a data folder's stored wide rows and facts, for SQL that reports on them."""
+    from tillstar.plans import warehouse_jobs
+
+    stored = {}
+
+    def views(data_dir: str) -> dict[str, str]:
+        if data_dir not in stored:
+            stored[data_dir] = {}
+            for name, job in (("wide_sales", warehouse_jobs.star_join_wide), ("fact_sales", warehouse_jobs.fact_sales_job)):
+                path = f"{scratch_dir}/{name}-{len(stored)}"
+                job(spark, data_dir).write.parquet(path)
+                stored[data_dir][name] = path
+        return stored[data_dir]
+
+    return views
+
+
+def rows_of_duckdb(sql: str, data_dir: str, tables=("invoice_lines",), views=None):
     import duckdb
 
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()
     out = []

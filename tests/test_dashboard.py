@@ -42,10 +42,10 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, job, reference):
+def test_job_matches_reference_sql(spark, warehouse_views, dataset, job, reference):
     data_dir = f"{data_root()}/{dataset}"
     got = rows_of_spark(job(spark, data_dir))
-    want = rows_of_duckdb(reference, data_dir)
+    want = rows_of_duckdb(reference, data_dir, views=warehouse_views(data_dir))
     assert_same_multiset(got, want)
 
 

@@ -20,9 +20,6 @@ CASES = [
     (wj.dim_customer_job, sql.DIM_CUSTOMER_SQL),
     (wj.dim_product_job, sql.DIM_PRODUCT_SQL),
     (wj.dim_time_job, sql.DIM_TIME_SQL),
-    (wj.fact_sales_job, sql.FACT_SALES_SQL),
-    (wj.fact_sales_full_key_job, sql.FACT_SALES_FULL_KEY_SQL),
-    (wj.star_join_wide, sql.STAR_JOIN_WIDE_SQL),
     (wj.wide_preview, sql.WIDE_PREVIEW_SQL),
     (wj.null_counts, sql.NULL_COUNTS_SQL),
     (wj.duplicate_count, sql.DUPLICATE_COUNT_SQL),
@@ -31,10 +28,10 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, job, reference):
+def test_job_matches_reference_sql(spark, warehouse_views, dataset, job, reference):
     data_dir = f"{data_root()}/{dataset}"
     got = rows_of_spark(job(spark, data_dir))
-    want = rows_of_duckdb(reference, data_dir)
+    want = rows_of_duckdb(reference, data_dir, views=warehouse_views(data_dir))
     assert_same_multiset(got, want)
 
 
@@ -61,3 +58,33 @@ def test_keys_are_dense_and_unique(spark):
         n = df.count()
         assert row == (1, n)
         assert df.select(key).distinct().count() == n
+
+
+def test_fact_and_wide_rows_by_hand(spark):
+    """An ambiguous code and a customer with two countries multiply a line; null keys stay in the fact only."""
+    from tillstar.operators import warehouse as wh
+
+    staging = spark.createDataFrame(
+        [
+            ("1", "A", "red", 2, "2025-01-06 10:00:00", "1.50", "7", "France"),
+            ("2", "A", "blue", 3, "2025-01-06 10:00:00", "2.00", None, "France"),
+            ("3", "B", "green", 4, None, "1.00", "7", "Spain"),
+        ],
+        "invoiceno string, stockcode string, description string, quantity int, d string, p string, c string, country string",
+    ).selectExpr(
+        "invoiceno", "stockcode", "description", "quantity", "cast(d as timestamp_ntz) invoicedate",
+        "cast(p as decimal(10,2)) unitprice", "cast(c as decimal(38,18)) customerid", "country",
+    )
+    customers, products, times = wh.dim_customer(staging), wh.dim_product(staging), wh.dim_time(staging)
+    assert [customers.count(), products.count(), times.count()] == [2, 3, 1]
+    fact = wh.fact_sales(staging, customers, products, times)
+    lines = {}
+    for r in fact.collect():
+        lines[r["invoice_no"]] = lines.get(r["invoice_no"], 0) + 1
+    assert lines == {"1": 4, "2": 2, "3": 2}
+    wide = wh.star_join(fact, customers, products, times).collect()
+    assert {(r["invoice_no"], r["product_description"], r["country"]) for r in wide} == {
+        ("1", d, c) for d in ("red", "blue") for c in ("France", "Spain")
+    }
+    full = wh.fact_sales(staging, customers, products, times, full_key=True)
+    assert sorted(r["invoice_no"] for r in full.collect()) == ["1", "2", "3"]

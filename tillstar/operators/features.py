@@ -13,8 +13,6 @@ from tillstar.functions.scalar import line_amount
 
 # Candidate rows collected to the driver when the split threshold is pinned down.
 SPLIT_CANDIDATE_LIMIT = 100_000
-# Categories a one-hot encoding may expand into columns.
-MAX_CATEGORIES = 1_000
 
 
 def split_hash(id_col: str, seed: int) -> Column:
@@ -96,16 +94,12 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataF
     return out
 
 
-def one_hot(df: DataFrame, col: str, drop_first: bool = True, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def one_hot(df: DataFrame, col: str, drop_first: bool = True) -> DataFrame:
     """One 0/1 column per category of ``col`` except the first in sort order.
 
-    A null gives zeros everywhere, like the dropped first category. The list of
-    categories is collected, so its size is checked first.
+    A null gives zeros everywhere, like the dropped first category.
     """
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n = distinct.limit(max_categories + 1).count()
-    if n > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
     cats = [r[0] for r in distinct.orderBy(col).collect()]
     if drop_first:
         cats = cats[1:]

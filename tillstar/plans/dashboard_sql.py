@@ -1,14 +1,14 @@
 """Reference SQL (DuckDB dialect) for the dashboard and feature jobs.
 
-Built on the warehouse reference SQL over the landed-lines view; tests run
-these in DuckDB and compare with the Spark jobs.
+Reads the stored warehouse tables as the views ``wide_sales`` and ``fact_sales``;
+tests run these in DuckDB and compare with the Spark jobs.
 """
 
-from tillstar.plans.warehouse_sql import FACT_SALES_SQL, STAGE_CLEAN_LINES_SQL, STAR_JOIN_WIDE_SQL
+from tillstar.plans.warehouse_sql import STAGE_CLEAN_LINES_SQL
 
 # Wide rows cleaned a second time, with the line total.
-ANALYSIS_SQL = f"""
-WITH w AS ({STAR_JOIN_WIDE_SQL}),
+ANALYSIS_SQL = """
+WITH w AS (SELECT * FROM wide_sales),
 kept AS (SELECT * FROM w WHERE customer_number IS NOT NULL AND product_description IS NOT NULL
          AND quantity > 0 AND unit_price > 0),
 lim AS (SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.99) AS q,
@@ -174,14 +174,14 @@ SELECT sales_id, CAST(total_price AS DOUBLE) AS total_price, CAST(quantity AS DO
 FROM ({_SPLIT_ROWS_SQL}) t, m WHERE is_test
 """
 
-CUSTOMER_SPEND_SQL = f"""
+CUSTOMER_SPEND_SQL = """
 SELECT customer_number, CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS total_spend,
        CAST(count(*) AS BIGINT) AS lines
-FROM ({STAR_JOIN_WIDE_SQL}) w GROUP BY customer_number
+FROM wide_sales GROUP BY customer_number
 """
 
-LINES_WITH_CUSTOMER_SPEND_SQL = f"""
-WITH w AS ({STAR_JOIN_WIDE_SQL}),
+LINES_WITH_CUSTOMER_SPEND_SQL = """
+WITH w AS (SELECT * FROM wide_sales),
 c AS (SELECT customer_number, CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS t
       FROM w GROUP BY customer_number)
 SELECT w.sales_id, w.customer_number, w.quantity, w.unit_price,
@@ -191,11 +191,11 @@ FROM w JOIN c ON w.customer_number = c.customer_number
 
 FACT_INFLATION_SQL = f"""
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({STAGE_CLEAN_LINES_SQL}) s) AS staging_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) f) AS fact_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact_sales) AS fact_rows,
        (SELECT CAST(coalesce(sum(quantity * unitprice), 0) AS DECIMAL(38,2))
           FROM ({STAGE_CLEAN_LINES_SQL}) s) AS staging_revenue,
        (SELECT CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,2))
-          FROM ({FACT_SALES_SQL}) f) AS fact_revenue
+          FROM fact_sales) AS fact_revenue
 """
 
 COLUMN_LIMITS_SQL = """

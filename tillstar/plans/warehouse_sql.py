@@ -67,46 +67,9 @@ FROM members
 """
 
 
-def fact_sales_sql(full_key: bool = False) -> str:
-    """The sales fact; ``full_key`` matches the whole product and customer grain."""
-    p_extra = " AND st.description IS NOT DISTINCT FROM dp.description" if full_key else ""
-    c_extra = " AND st.country IS NOT DISTINCT FROM dc.country" if full_key else ""
-    return f"""
-WITH st AS ({STAGE_CLEAN_LINES_SQL}),
-dp AS ({DIM_PRODUCT_SQL}),
-dc AS ({DIM_CUSTOMER_SQL}),
-dt AS ({DIM_TIME_SQL}),
-f AS (
-  SELECT st.invoiceno AS invoice_no, dp.product_id, dc.customer_id, dt.time_id,
-         st.quantity, st.unitprice AS unit_price
-  FROM st
-  LEFT JOIN dp ON st.stockcode = dp.stock_code{p_extra}
-  LEFT JOIN dc ON CAST(round(st.customerid, 0) AS INTEGER) = dc.customer_number{c_extra}
-  LEFT JOIN dt ON st.invoicedate = dt.invoice_date)
-SELECT CAST(row_number() OVER (ORDER BY invoice_no NULLS FIRST, product_id NULLS FIRST,
-         customer_id NULLS FIRST, time_id NULLS FIRST, quantity NULLS FIRST,
-         unit_price NULLS FIRST) AS BIGINT) AS sales_id,
-       invoice_no, product_id, customer_id, time_id, quantity, unit_price
-FROM f
-"""
-
-
-FACT_SALES_SQL = fact_sales_sql()
-FACT_SALES_FULL_KEY_SQL = fact_sales_sql(full_key=True)
-
-STAR_JOIN_WIDE_SQL = f"""
-WITH fs AS ({FACT_SALES_SQL}), dp AS ({DIM_PRODUCT_SQL}), dc AS ({DIM_CUSTOMER_SQL}),
-dt AS ({DIM_TIME_SQL})
-SELECT fs.sales_id, fs.invoice_no, fs.quantity, fs.unit_price, dc.customer_number,
-       dp.stock_code, dp.description AS product_description, dt.invoice_date, dt.day,
-       dt.month, dt.year, dt.weekday, dc.country
-FROM fs JOIN dp ON fs.product_id = dp.product_id
-JOIN dc ON fs.customer_id = dc.customer_id
-JOIN dt ON fs.time_id = dt.time_id
-"""
-
-WIDE_PREVIEW_SQL = f"""
-SELECT * FROM ({STAR_JOIN_WIDE_SQL}) w ORDER BY sales_id LIMIT 5
+# Reads the stored wide rows, registered as ``wide_sales``.
+WIDE_PREVIEW_SQL = """
+SELECT * FROM wide_sales ORDER BY sales_id LIMIT 5
 """
 
 DROP_MISSING_LINES_SQL = """

@@ -33,15 +33,23 @@ _BATCH = 8192
 def split_records(path: str, content: str) -> Iterator[tuple[str, int, int, list]]:
     """(path, record_no, n_fields, fields) per record after the header; empty -> None."""
     text = content[1:] if content.startswith(_BOM) else content
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
     header_seen = False
     record_no = 0
+    blank = 0
     for fields in reader:
-        if not fields:
-            continue
         if not header_seen:
-            header_seen = True
+            header_seen = bool(fields)
+            continue
+        if not fields:
+            blank += 1
             continue
+        # only the blank line that ends a file is no record
+        for _ in range(blank):
+            record_no += 1
+            yield path, record_no, 1, [None]
+        blank = 0
         record_no += 1
         yield path, record_no, len(fields), [f if f != "" else None for f in fields]
 

@@ -1,58 +1,35 @@
-"""Warehouse reads over a database connection, split into parallel range reads.
+"""Warehouse tables read from and written to a database over a connection.
 
-The star join runs inside the database as a subquery; Spark issues one query
-per partition with a range condition on ``sales_id`` (bounds from a cheap
-min/max query), so the read is spread over executors instead of one cursor.
+The fact table is read in ranges of ``sales_id``, one query per partition, so
+the read is spread over executors; the dimensions are joined to it in Spark.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-STAR_JOIN_QUERY = """
-SELECT fs.sales_id, fs.invoice_no, fs.quantity, fs.unit_price, c.customer_number, p.stock_code,
-       p.description AS product_description, t.invoice_date, t.day, t.month, t.year, t.weekday,
-       c.country
-FROM fact_sales fs
-JOIN dim_product p ON fs.product_id = p.product_id
-JOIN dim_customer c ON fs.customer_id = c.customer_id
-JOIN dim_time t ON fs.time_id = t.time_id
-"""
+from tillstar.operators.warehouse import star_join
+from tillstar.session import shuffle_partitions
+
+
+def read_star_join(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Wide sales rows of a warehouse database."""
+    options = {"url": url, "preferTimestampNTZ": "true", **(properties or {})}
 
+    def table(name: str, **more: str) -> DataFrame:
+        return spark.read.format("jdbc").options(dbtable=name, **options, **more).load()
 
-def read_star_join(
-    spark: SparkSession,
-    url: str,
-    properties: dict[str, str] | None = None,
-    num_partitions: int | None = None,
-    fetch_size: int = 10_000,
-) -> DataFrame:
-    """Wide sales rows read from a warehouse database in parallel ranges of sales_id."""
-    props = dict(properties or {})
-    bounds = (
-        spark.read.format("jdbc")
-        .options(url=url, **props)
-        .option("query", "SELECT min(sales_id) AS lo, max(sales_id) AS hi FROM fact_sales")
-        .load()
-        .first()
-    )
-    lo, hi = bounds[0], bounds[1]
-    reader = (
-        spark.read.format("jdbc")
-        .options(url=url, **props)
-        .option("dbtable", f"({STAR_JOIN_QUERY}) star")
-        .option("fetchsize", str(fetch_size))
-        .option("preferTimestampNTZ", "true")
-    )
-    if lo is not None and hi is not None and hi > lo:
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        reader = (
-            reader.option("partitionColumn", "sales_id")
-            .option("lowerBound", str(lo))
-            .option("upperBound", str(hi + 1))
-            .option("numPartitions", str(n))
-        )
-    return reader.load()
+    least, most = table("fact_sales").agg(F.min("sales_id"), F.max("sales_id")).first()
+    ranges = {}
+    if least is not None:
+        ranges = {
+            "partitionColumn": "sales_id",
+            "lowerBound": str(least),
+            "upperBound": str(most + 1),
+            "numPartitions": str(shuffle_partitions(spark)),
+        }
+    return star_join(table("fact_sales", **ranges), table("dim_customer"), table("dim_product"), table("dim_time"))
 
 
 def write_warehouse(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:

@@ -86,12 +86,12 @@ def _cell_value(cell, strings: list[str]) -> tuple[str | None, bool]:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         is_ = cell.find(f"{_MAIN}is")
-        return (_text_of(is_) if is_ is not None else None), False
+        return (_text_of(is_) or None if is_ is not None else None), False
     v = cell.find(f"{_MAIN}v")
     if v is None or v.text is None:
         return None, False
     if kind == "s":
-        return strings[int(v.text)], False
+        return strings[int(v.text)] or None, False
     if kind in ("str", "d", "e"):
         return v.text, False
     if kind == "b":
@@ -145,17 +145,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            buf = []
             try:
-                for row in decode_workbook(path, bytes(content)):
-                    buf.append(row)
-                    if len(buf) >= _BATCH:
-                        yield pd.DataFrame(buf, columns=columns)
-                        buf = []
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError) as exc:
-                buf = [_empty_row(path, f"{type(exc).__name__}: {exc}")]
-            if buf:
-                yield pd.DataFrame(buf, columns=columns)
+                rows = list(decode_workbook(path, bytes(content)))
+            except Exception as exc:  # whatever a damaged file raises, it alone is set aside, and wholly
+                rows = [_empty_row(path, f"{type(exc).__name__}: {exc}")]
+            for start in range(0, len(rows), _BATCH):
+                yield pd.DataFrame(rows[start : start + _BATCH], columns=columns)
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:

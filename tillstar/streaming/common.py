@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,11 +31,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a batch-folder table (empty if none yet)."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The batches of a batch-folder table (empty if none yet), or only those ``before`` a batch."""
     try:
         df = spark.read.schema(schema).option("basePath", table).parquet(f"{table}/batch_id=*")
-        return df.drop("batch_id")
+        return (df if before is None else df.where(F.col("batch_id") < before)).drop("batch_id")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)

@@ -53,9 +53,10 @@ LANDED_WORKBOOK_SCHEMA = T.StructType(
 STAGED_EXTRACT_SCHEMA = T.StructType([T.StructField("path", T.StringType())] + STAGING_SCHEMA.fields)
 
 
-def _new_files(batch: DataFrame, seen_t: str, keys: list[str]) -> DataFrame:
+def _new_files(batch: DataFrame, seen_t: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Files that no earlier batch has taken; a replayed batch takes its own files again."""
     spark = batch.sparkSession
-    seen = read_batches(spark, seen_t, _SEEN_SCHEMA).select(*keys)
+    seen = read_batches(spark, seen_t, _SEEN_SCHEMA, before=batch_id).select(*keys)
     fresh = batch.dropDuplicates(keys)
     return fresh.join(seen, keys, "left_anti")
 
@@ -64,7 +65,7 @@ def stream_workbooks(stream: DataFrame, root: str) -> str:
     lines_t, seen_t, bad_t = f"{root}/landed_workbook_lines", f"{root}/processed_files", f"{root}/bad_workbooks"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(_new_files(batch, seen_t, ["path", "modified_at"]))
+        fresh = materialize(_new_files(batch, seen_t, ["path", "modified_at"], batch_id))
         cells = materialize(workbooks.workbook_cells(fresh))
         typed = workbooks.typed_lines(cells).withColumn("landed_at", F.localtimestamp())
         write_batch(typed, lines_t, batch_id)
@@ -86,7 +87,7 @@ def stream_extracts(stream: DataFrame, root: str) -> str:
     staging_t, seen_t, bad_t = f"{root}/staging", f"{root}/processed_files", f"{root}/bad_records"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(_new_files(batch, seen_t, ["path"]))
+        fresh = materialize(_new_files(batch, seen_t, ["path"], batch_id))
         typed = materialize(extracts.typed_records(extracts.extract_records(fresh)))
         write_batch(extracts.accepted_staging(typed), staging_t, batch_id)
         write_batch(extracts.bad_records(typed), bad_t, batch_id)
