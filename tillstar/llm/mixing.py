@@ -36,7 +36,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """Share of a text's characters that are not symbols or digits, at least 0.05."""
     plain = F.length(F.translate(text, "#*$%&|<>!0123456789", ""))
-    return F.coalesce(F.greatest(plain / F.length(text), F.lit(0.05)), F.lit(0.05))
+    return F.coalesce(F.greatest(plain / F.greatest(F.length(text), F.lit(1)), F.lit(0.05)), F.lit(0.05))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
