@@ -208,3 +208,10 @@ def test_derived_records_point_to_their_source(spark):
     assert rest[: int(fields["Content-Length"])] == bytes(text["content"]) and fields["WARC-Refers-To"] == "<urn:1>"
     about = next(r for r in got if r["refers_to"] == "<urn:1>" and r["record_type"] == "metadata")
     assert b"http-header-server: test" in bytes(about["content"]) and b"outlink: /x" in bytes(about["content"])
+
+
+def test_pages_with_broken_markup_are_read_to_their_end():
+    page = "<head><title>no</title></head><BODY>a &lt;b&gt;<!-- <p>no --><p title='x > y'>c<script>var t='</p>';</script>d<a data-href=n HREF=\"/q?a&amp;b\">e</a>"
+    assert warc_derivatives.read_page(page) == ("a <b>\ncde", ["/q?a&b"])
+    assert warc_derivatives.read_page("1 < 2 <br>3<p title='open") == ("1 < 2\n3", [])
+    assert warc_derivatives.read_page("") == ("", [])

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
+import re
 import uuid
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillstar.llm.common import text_batches
+
 #: Elements whose text no reader sees.
 HIDDEN = {"head", "script", "style", "noscript", "template"}
 #: Elements that end a line of text.
@@ -40,43 +43,49 @@ def record_id(*names: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(names))}>"
 
 
-class _Page(HTMLParser):
-    """Visible text by line, and the targets of links."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-        self.links: list[str] = []
-        self._hidden: list[str] = []
-
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            self._hidden.append(tag)
-        elif tag == "body":
-            self._hidden.clear()
-        elif tag in BLOCKS:
-            self.parts.append("\n")
-        if tag == "a":
-            self.links += [v for k, v in attributes if k == "href" and v]
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self._hidden:
-            del self._hidden[self._hidden.index(tag) :]
-        elif tag in BLOCKS:
-            self.parts.append("\n")
-
-    def handle_data(self, data: str) -> None:
-        if not self._hidden:
-            self.parts.append(data)
+#: What a page holds besides text: comments, code, declarations and tags. An
+#: unclosed one reaches to the page's end, so every character is read once.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?:script|style)\b[^>]*>.*?(?:</(?:script|style)\b[^>]*>|\Z)
+    | <[!?][^>]*(?:>|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)
+      (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+TARGET = re.compile(r"""(?:^|[\s"'/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def read_page(html: str) -> tuple[str, list[str]]:
+def read_page(page: str) -> tuple[str, list[str]]:
     """A page's plain text, one line per block with single blanks, and its links in order."""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    lines = (" ".join(line.split()) for line in "".join(page.parts).split("\n"))
-    return "\n".join(line for line in lines if line), page.links
+    parts: list[str] = []
+    links: list[str] = []
+    hidden: list[str] = []
+    at = 0
+    for found in MARKUP.finditer(page):
+        if not hidden and found.start() > at:
+            parts.append(page[at : found.start()])
+        at = found.end()
+        end, tag, attributes = found.groups()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if tag in BLOCKS:
+            parts.append("\n")
+        elif end:
+            if tag in hidden:
+                del hidden[hidden.index(tag) :]
+        elif tag in HIDDEN:
+            hidden.append(tag)
+        elif tag == "body":
+            hidden.clear()
+        elif tag == "a" and (target := TARGET.search(attributes)):
+            links.append(html.unescape(target[1] or target[2] or target[3] or ""))
+    if not hidden:
+        parts.append(page[at:])
+    # line ends of the source count like those of blocks; character references are read last
+    lines = (" ".join(html.unescape(line).split()) for line in "".join(parts).split("\n"))
+    return "\n".join(line for line in lines if line), [link for link in links if link]
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -136,12 +145,14 @@ def derive_records(responses: DataFrame) -> DataFrame:
     to it. Repeated rows give repeated records.
     """
 
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0] for c in DERIVED.split(", ")]
-        for frame in frames:
-            rows = frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None)
-            for source, uri, date, source_digest, block in rows:
-                yield pd.DataFrame(derive(source, uri, date, source_digest, bytes(block or b"")), columns=names)
+    names = [column.split()[0] for column in DERIVED.split(", ")]
+    schema = pa.schema([(n, pa.binary() if n in ("content", "record") else pa.string()) for n in names])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, blocks in text_batches(batches, "block"):
+            sources = zip(*(batch.column(k).to_pylist() for k in ("record_id", "target_uri", "date", "payload_digest")))
+            rows = [row for source, block in zip(sources, blocks) for row in derive(*source, block)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     wanted = responses.select("record_id", "target_uri", "date", "payload_digest", "block").where("record_id is not null")
-    return wanted.mapInPandas(run, DERIVED)
+    return wanted.mapInArrow(run, DERIVED)
