@@ -191,8 +191,9 @@ def fit_field(docs: DataFrame, labels: DataFrame) -> LineField:
             lines = [f.ravel() for _, f, _ in described(texts)]
             yield pd.DataFrame({"quality": frame["quality"], "lines": lines})
 
+    # the sampled marks are few at any size, so texts stay where they are
     rows = (
-        docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(marks, "doc_id")
+        docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(marks), "doc_id")
         .select("text", "quality").mapInPandas(read, "quality int, lines array<double>").collect()
     )
     width = describe(b"a", [b"a"], np.zeros(1, bool))[1].shape[1]
