@@ -131,16 +131,19 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
-    """About ``TRAINING_TEXTS`` distinct texts of each class, chosen by a hash of their text."""
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+def _sample(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The distinct texts of about ``TRAINING_TEXTS`` marked documents of each class.
+
+    Marks are drawn by a hash of their document id before any text is read; so
+    few are left at any size that they travel to the texts.
+    """
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
-    for label in (0, 1):
-        share = F.when(F.col("toxic") == label, F.lit(min(1.0, TRAINING_TEXTS / max(1, sizes.get(label, 0))))).otherwise(share)
-    chosen = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000
-    return labelled.where(chosen).groupBy(F.xxhash64("text").alias("fold")).agg(
-        F.first("text").alias("text"), F.max("toxic").alias("toxic")
-    )
+    for label, size in sizes.items():
+        share = F.when(F.col("toxic") == label, F.lit(min(1.0, TRAINING_TEXTS / size))).otherwise(share)
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000_000)) < share * 1_000_000_000)
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy(F.xxhash64("text").alias("fold")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -152,8 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     without labelled texts of both classes every text scores near 0.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(marks, "doc_id").select("text", "toxic")
-    texts = materialize(_sample(labelled))
+    texts = materialize(_sample(docs, marks))
     held = F.pmod("fold", F.lit(4)) == 0
     words = materialize(_word_counts(texts.where(~held)))
     n = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
