@@ -67,6 +67,7 @@ def add_dense_key(
         running += int(row["count"])
     if not offsets:
         return ranged.drop(pos).withColumn(name, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))])
-    key = F.element_at(offset_map, bucket) + (F.col(pos).bitwiseAND(F.lit(_POSITION_MASK)))
+    # an array indexed by bucket costs each row the same however many buckets there are
+    offset_of = F.lit([offsets.get(b, 0) for b in range(max(offsets) + 1)]).cast("array<bigint>")
+    key = F.get(offset_of, bucket.cast("int")) + (F.col(pos).bitwiseAND(F.lit(_POSITION_MASK)))
     return ranged.withColumn(name, key.cast("bigint")).drop(pos)
