@@ -4,11 +4,10 @@ A document is its set of distinct five-word shingles. Two permutations give a
 whole signature: the first scatters the shingles, the second, shifted by one
 place for each coordinate, yields that coordinate's minimum. Documents that
 agree on a band of coordinates meet in a bucket. Copies with equal sets are
-merged first. Each bucket member is then compared with one document of the
-bucket, twice over, which joins large groups with as many comparisons as
-members. Members that still belong to different groups are then compared with
-each other, a block of the bucket at a time, and only links that join groups
-leave the task. Every link is confirmed on the full shingle sets.
+merged first. Each bucket member is then compared with the bucket's first
+document, which joins large groups with as many comparisons as members. Members
+that still belong to different groups are then compared with each other, a block
+of the bucket at a time, and only links that join groups leave the task. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -146,17 +145,17 @@ def _likely(n: Column, m: Column) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY
 
 
-def _with_one(members: DataFrame, choice: Column) -> DataFrame:
-    """Pairs (a, b) of each bucket's member of least ``choice`` with the others outside its group."""
-    one = members.groupBy("bucket").agg(F.min_by(F.struct("id", "n", "component"), choice).alias("one"))
-    others = members.join(one, "bucket").where((F.col("component") != F.col("one.component")) & _likely(F.col("n"), F.col("one.n")))
-    return others.select(F.least("id", "one.id").alias("a"), F.greatest("id", "one.id").alias("b")).distinct()
+def _with_first(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's smallest id with the others."""
+    first = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("first"))
+    others = members.join(first, "bucket").where((F.col("id") != F.col("first.id")) & _likely(F.col("n"), F.col("first.n")))
+    return others.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def _joining(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between different groups of the same bucket, as few as join them all."""
+    """Pairs of groups that a link within a bucket joins, as few as join them all."""
     for (_, low, high), rows in runs(batches, ("bucket", "low", "high")):
-        part, ids, component = (rows.column(k).to_numpy() for k in ("part", "id", "component"))
+        part, component = (rows.column(k).to_numpy() for k in ("part", "component"))
         component = component.copy()
         lists = rows.column("shingles").combine_chunks()
         sizes, starts = np.diff(lists.offsets.to_numpy()), lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
@@ -172,7 +171,7 @@ def _joining(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marked[own] = 0
             linked = (100 * shared >= SIMILARITY * (sizes + sizes[i] - shared)) & (part == high)
             for other in set(component[linked].tolist()) - {component[i]}:
-                found.append((int(ids[i]), other))
+                found.append((int(component[i]), other))
                 component[component == other] = component[i]
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -180,7 +179,7 @@ def _joining(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _open_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups under ``links``, and the members of buckets that hold more than one group."""
     groups = connected_components(links)
-    placed = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return groups, materialize(placed.join(split.where("low < high").select("bucket"), "bucket"))
 
@@ -202,33 +201,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     bucketed = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("n"))
     shared = bucketed.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(bucketed.join(shared, "bucket").withColumn("component", F.col("id")))
+    members = materialize(bucketed.join(shared, "bucket"))
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(
         docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_list_shingles, "id long, shingles array<long>")
     )
-    # first every bucket's smallest document, the same one in most of a group's buckets; then any one
-    links = materialize(_confirmed(_with_one(members, F.col("id")), sets))
-    _, members = _open_members(members, links)
-    links = materialize(links.union(_confirmed(_with_one(members, F.xxhash64("id", "bucket")), sets)))
-    groups, members = _open_members(members, links)
-    if not members.isEmpty():
-        width = shuffle_partitions(docs.sparkSession)
-        joining = (
-            in_block_pairs(members, "bucket", BLOCK)
-            .join(sets, "id")
-            .select("bucket", "low", "high", "part", "id", "component", "shingles")
-            .repartition(width, "bucket", "low", "high")
-            .sortWithinPartitions("bucket", "low", "high")
-            .mapInArrow(_joining, "a long, b long")
-        )
-        groups = connected_components(links.union(joining))
+    groups, members = _open_members(members, materialize(_confirmed(_with_first(members), sets)))
+    joining = (
+        in_block_pairs(members, "bucket", BLOCK)
+        .join(sets, "id")
+        .select("bucket", "low", "high", "part", "component", "shingles")
+        .repartition(shuffle_partitions(docs.sparkSession), "bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_joining, "a long, b long")
+    )
+    joined = connected_components(joining).select(F.col("id").alias("component"), F.col("component").alias("whole"))
 
     found = (
         signed.drop("bands")
         .join(distinct.drop("bands"), same, "left")
         .join(groups, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+        .withColumn("component", F.coalesce("component", "id", "doc_id"))
+        .join(joined, "component", "left")
+        .select("doc_id", "n_shingles", F.coalesce("whole", "component").alias("component_id"))
     )
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
