@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -108,9 +110,18 @@ def test_split_is_exact_and_partition_independent(spark):
     b = features.train_test_split(df.repartition(7))
     assert a.where("is_test").count() == 200
     assert sorted(r[0] for r in a.where("is_test").collect()) == sorted(r[0] for r in b.where("is_test").collect())
+    by_hash = sorted(range(1, 1001), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    assert {r[0] for r in a.where("is_test").collect()} == set(by_hash[:200])
     assert features.test_row_count(15, 0.2) == 3
 
 
+def test_split_looks_closer_where_many_hashes_share_a_prefix(spark, monkeypatch):
+    monkeypatch.setattr(features, "SPLIT_DIGITS", 1)
+    split = features.train_test_split(spark.range(1, 1001).withColumnRenamed("id", "sales_id"))
+    by_hash = sorted(range(1, 1001), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    assert {r[0] for r in split.where("is_test").collect()} == set(by_hash[:200])
+
+
 def test_standardize_population_deviation(spark):
     rows = [(i, 1.0, float(i)) for i in range(1, 9)] + [(9, 5.0, 5.0), (10, 1.0, 100.0)]
     df = spark.createDataFrame(rows, "id long, a double, b double")

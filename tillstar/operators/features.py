@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import line_amount
 
-# Candidate rows collected to the driver when the split threshold is pinned down.
-SPLIT_CANDIDATE_LIMIT = 100_000
+# Hash digits added at each step of the search for the split threshold: 65,536 counts at most.
+SPLIT_DIGITS = 4
 
 
 def split_hash(id_col: str, seed: int) -> Column:
@@ -25,35 +25,24 @@ def test_row_count(n: int, test_size: float) -> int:
     return math.ceil(Fraction(str(test_size)) * n)
 
 
-def _split_threshold(keyed: DataFrame, id_col: str, t: int) -> tuple[str, int] | None:
-    """The t-th smallest (hash, id) pair (1-based), found by counting hash prefixes.
+def _split_threshold(keyed: DataFrame, t: int) -> str:
+    """The hash prefix up to which exactly the t smallest hashes lie.
 
-    Hashes are uniform, so prefix buckets are balanced; each level counts the
-    rows per prefix (a small aggregate), keeps the bucket holding rank t and
-    looks one level deeper until few rows remain, which are then sorted.
+    Rows are counted per prefix, and the prefix holding rank t is looked at more
+    closely until it ends there. Only counts reach the driver. Rows repeated
+    under one id share a hash and stay together.
     """
-    if t <= 0:
-        return None
-    prefix_len = 0
-    prefix = ""
-    below = 0
-    candidates = keyed
-    while True:
-        size = candidates.count()
-        if size <= SPLIT_CANDIDATE_LIMIT:
-            rows = candidates.orderBy("_h", id_col).select("_h", id_col).collect()
-            r = rows[t - below - 1]
-            return r["_h"], r[id_col]
-        prefix_len += 4
-        counts = (
-            candidates.groupBy(F.substring("_h", 1, prefix_len).alias("p")).count().orderBy("p").collect()
-        )
-        for row in counts:
+    prefix, below = "", 0
+    while len(prefix) < 32:
+        longer = F.substring("_h", 1, len(prefix) + SPLIT_DIGITS).alias("p")
+        for row in keyed.where(F.col("_h").startswith(prefix)).groupBy(longer).count().orderBy("p").collect():
+            prefix = row["p"]
             if below + row["count"] >= t:
-                prefix = row["p"]
                 break
             below += row["count"]
-        candidates = keyed.where(F.substring("_h", 1, prefix_len) == F.lit(prefix))
+        if below + row["count"] == t:
+            break
+    return prefix
 
 
 def train_test_split(
@@ -66,12 +55,10 @@ def train_test_split(
     keyed = df.withColumn("_h", split_hash(id_col, seed))
     n = keyed.count()
     t = test_row_count(n, test_size)
-    threshold = _split_threshold(keyed, id_col, t)
-    if threshold is None:
+    if t <= 0:
         return keyed.withColumn("is_test", F.lit(False)).drop("_h")
-    h, i = threshold
-    is_test = (F.col("_h") < F.lit(h)) | ((F.col("_h") == F.lit(h)) & (F.col(id_col) <= F.lit(i)))
-    return keyed.withColumn("is_test", is_test).drop("_h")
+    last = _split_threshold(keyed, t)
+    return keyed.withColumn("is_test", F.substring("_h", 1, len(last)) <= last).drop("_h")
 
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
