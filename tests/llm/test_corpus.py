@@ -83,6 +83,26 @@ def test_toxic_texts_are_found_and_clean_ones_left(spark):
     assert toxicity.drop_toxic(docs, docs.limit(0)).count() == 400
 
 
+def test_toxic_passages_count_in_long_texts(spark):
+    rows = []
+    for i in range(1200):
+        words = words_of(100, i)
+        if i % 3 == 0:
+            words[10:90:10] = ["grubface", "snotwit"] * 4
+        elif i % 20 == 1:
+            words[50] = "grubface"  # clean texts quote an insult now and then
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int").drop("toxic"), spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    memory = toxicity.WordScores(model)
+
+    def probability(text):
+        return model.probability(sum(s for _, _, s in model.beyond_chance(*model.passages(text, memory))))
+
+    texts = {y: [t for _, t, toxic in rows if toxic == y] for y in (0, 1)}
+    assert probability(" ".join(texts[1][:150])) > toxicity.THRESHOLD
+    assert probability(" ".join(texts[0][:200])) < toxicity.THRESHOLD
+
+
 def test_language_model_beats_word_frequencies(spark, odd):
     rows = [(i, " ".join((f"a{w}" if i % 2 else f"b{w}") for w in words_of(80, i)), i % 10 == 0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")

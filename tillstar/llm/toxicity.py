@@ -6,8 +6,9 @@ also takes the odds of its beginnings where these are surer, so other endings
 of a known insult count too. Less a fixed drift, the scores of a clean
 text sum downwards, and one linear scan finds every maximal segment that sums
 upwards. How large a segment chance alone would give in a text of that length
-follows an extreme-value law; a text's evidence is what its segments hold
-beyond that, and a logistic curve turns evidence into a probability.
+follows an extreme-value law, whose scale and rate are fitted on long stretches
+of clean text; a text's evidence is what its segments hold beyond that, and a
+logistic curve turns evidence into a probability.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ PRIOR = 0.5
 #: Lengths of word beginnings that stand in for unseen words.
 BEGINNINGS = (4, 5, 6)
 THRESHOLD = 0.7
+#: Chance segments that a stretch of clean text should hold for its largest one to follow the law.
+IN_STRETCH = 8
 LETTERS = re.compile(r"[^\W\d_]+")
 
 FOUND = "score double, passages array<struct<first_word:int,last_word:int,evidence:double>>"
@@ -89,7 +92,7 @@ class ToxicityModel:
 
     def beyond_chance(self, n_words: int, found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
         """The segments that a clean text of this length would not hold, with their excess."""
-        usual = math.log(self.rate * max(n_words, 1)) / self.scale
+        usual = max(0.0, math.log(self.rate * max(n_words, 1)) / self.scale)
         return [(a, b, self.scale * (s - usual)) for a, b, s in found if s > usual]
 
     def probability(self, evidence: float) -> float:
@@ -176,6 +179,38 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return _calibrate(model, texts.where(held))
 
 
+def extreme_value_law(clean: Sequence[tuple[int, Sequence[float]]]) -> tuple[float, float]:
+    """Scale and rate of the largest chance segment, from clean texts as (words, sums of segments).
+
+    Most clean texts hold no segment, and the law only describes the largest of
+    several. So texts are joined to stretches that hold a few each. One more
+    unit of spread than was seen keeps the scale finite.
+    """
+    share = IN_STRETCH / max(1, sum(len(sums) for _, sums in clean))
+    enough = share * sum(n for n, _ in clean)
+    stretches, words, largest = [], 0, 0.0
+    for n, sums in clean:
+        words, largest = words + n, max([largest, *sums])
+        if words >= enough:
+            stretches.append((words, largest))
+            words, largest = 0, 0.0
+    if not stretches:
+        stretches.append((max(1, words), largest))
+    n, s = np.array(stretches, float).T
+    least = s.min()
+
+    def weights(scale: float) -> np.ndarray:
+        return n * np.exp(-scale * (s - least))
+
+    low, high = 1e-3, 1e3
+    for _ in range(60):
+        scale = math.sqrt(low * high)
+        w = weights(scale)
+        rising = len(s) / scale - (s - least).sum() + len(s) * (w @ (s - least)) / w.sum() > 1
+        low, high = (scale, high) if rising else (low, scale)
+    return scale, len(s) / weights(scale).sum() * math.exp(min(700.0, scale * least))
+
+
 def _calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
     """Fit the extreme-value law on clean texts and the logistic curve on both classes."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -184,16 +219,16 @@ def _calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
         memory = WordScores(shared.value)
         for frame in frames:
             rows = []
-            for text, toxic in zip(frame["text"], frame["toxic"]):
+            for fold, text, toxic in zip(frame["fold"], frame["text"], frame["toxic"]):
                 n_words, found = shared.value.passages(text, memory)
-                rows.append((toxic, n_words, [s for _, _, s in found]))
-            yield pd.DataFrame(rows, columns=["toxic", "n_words", "sums"])
+                rows.append((fold, toxic, n_words, [s for _, _, s in found]))
+            yield pd.DataFrame(rows, columns=["fold", "toxic", "n_words", "sums"])
 
-    rows = texts.select("text", "toxic").mapInPandas(scan, "toxic int, n_words int, sums array<double>").collect()
-    clean = [(max(r["n_words"], 1), max(r["sums"], default=0.0)) for r in rows if r["toxic"] == 0]
+    rows = texts.select("fold", "text", "toxic").mapInPandas(scan, "fold long, toxic int, n_words int, sums array<double>").collect()
+    rows.sort(key=lambda r: r["fold"])
+    clean = [(max(r["n_words"], 1), r["sums"]) for r in rows if r["toxic"] == 0]
     if clean:
-        # the rate at which the law best explains the largest segment of each clean text
-        model.rate = len(clean) / sum(n * math.exp(-model.scale * s) for n, s in clean)
+        model.scale, model.rate = extreme_value_law(clean)
     evidence = np.array([sum(s for _, _, s in model.beyond_chance(r["n_words"], [(0, 0, x) for x in r["sums"]])) for r in rows])
     labels = np.array([r["toxic"] for r in rows], float)
     if len(set(labels)) == 2:
