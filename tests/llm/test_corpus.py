@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -70,6 +71,14 @@ def test_segments_match_their_definition():
     assert [(a, b, round(s)) for a, b, s in found] == [(0, 0, 4), (2, 2, 3), (4, 10, 7)]
 
 
+def test_segments_take_linear_time():
+    falling = [1, -2] * 200_000
+    began = time.process_time()
+    assert toxicity.segments(falling) == [(i, i, 1.0) for i in range(0, 400_000, 2)]
+    assert len(toxicity.segments([500_000, *falling])) == 200_000
+    assert time.process_time() - began < 30
+
+
 def test_toxic_texts_are_found_and_clean_ones_left(spark):
     rows = []
     for i in range(400):

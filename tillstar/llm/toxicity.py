@@ -50,18 +50,25 @@ def segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
 
 
 def _segments(positive: list[int], total: list[float]) -> list[tuple[int, int, float]]:
-    """``total[i]`` is the sum of the first i scores; only positive ones can open a segment."""
+    """``total[i]`` is the sum of the first i scores; only positive ones can open a segment.
+
+    ``partners`` are the places in ``found`` that a later segment may still join,
+    each starting lower than the next. A segment that starts no lower than a later
+    one is never joined again, so every segment is passed over once.
+    """
     found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    partners: list[int] = []
     for i in positive:
         first, before, after = i, total[i], total[i + 1]
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
+            while partners and found[partners[-1]][2] >= before:
+                partners.pop()
+            if not partners or found[partners[-1]][3] >= after:
                 break
+            k = partners.pop()
             first, before = found[k][0], found[k][2]
             del found[k:]
+        partners.append(len(found))
         found.append((first, i, before, after))
     return [(a, b, after - before) for a, b, before, after in found]
 
