@@ -165,6 +165,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text, other = " ".join(words_of(60, 1)), " ".join(words_of(60, 2))
+    rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (2, " "), (2, None), (3, ""), (4, text + " more"), (4, "apart")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and {(1, text), (None, other), (4, "apart")} < set(kept)
+    assert sorted(i for i, t in kept if not (t or "").strip()) == [2, 3]
+
+
 def test_line_field_separates_shouting_from_prose(spark):
     good = ["\n".join(" ".join(words_of(12, 10 * i + k)) for k in range(6)) for i in range(40)]
     bad = ["\n".join(" ".join(w.upper() + "!!" for w in words_of(12, 999 + 10 * i + k)) for k in range(6)) for i in range(40)]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import materialize
+from tillstar.session import materialize, scratch_path
 
 #: Text handled at once inside a task; larger Arrow batches are cut to about this size.
 CHUNK_BYTES = 2 << 20
@@ -41,6 +41,13 @@ def text_batches(
             yield batch.slice(start, end - start), texts[start:end]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number ``__row`` for each row, so that every later pass finds the same one."""
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     if not words:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import connected_components, hash_words, in_block_pairs, runs, text_batches
+from tillstar.llm.common import connected_components, hash_words, in_block_pairs, numbered, runs, text_batches
 from tillstar.session import materialize, shuffle_partitions
 
 WORDS_PER_SHINGLE = 5
@@ -100,7 +100,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-SIGNED = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
+SIGNED = "id long, doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +113,14 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = np.array(sums, _U64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column("id"),
                 batch.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests[:, 0]),
                 pa.array(digests[:, 1]),
                 pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+            ["id", "doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
         )
 
 
@@ -127,7 +128,7 @@ def _list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch, texts in text_batches(batches):
         sets = [s.view(np.int64) for s in shingle_sets(texts)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"]
+            [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"]
         )
 
 
@@ -184,28 +185,24 @@ def _open_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     return groups, materialize(placed.join(split.where("low < high").select("bucket"), "bucket"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links, so exactly
-    one document of each group has ``kept``. Null, empty and blank texts have no
-    shingles and stand alone. Rows repeated under one ``doc_id`` share its group.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialize(docs.mapInArrow(_sign, SIGNED))
+def _grouped(rows: DataFrame) -> DataFrame:
+    """(__row, doc_id, n_shingles, component_id, kept) for stored rows (__row, doc_id, text)."""
+    docs = rows.select(F.col("__row").alias("id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # texts without shingles are copies of one another only under one doc_id
+    copies_of = F.when(F.col("n_shingles") > 0, F.col("digest_a")).otherwise(F.col("doc_id"))
+    signed = materialize(docs.mapInArrow(_sign, SIGNED).withColumn("digest_a", copies_of))
     same = ["digest_a", "digest_b", "n_shingles"]
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
     distinct = materialize(
-        signed.where("n_shingles > 0")
+        signed.where("digest_a is not null")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("id"), F.min(order).alias("first"), F.first("bands").alias("bands"))
     )
     bucketed = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("n"))
     shared = bucketed.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(bucketed.join(shared, "bucket"))
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(
-        docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_list_shingles, "id long, shingles array<long>")
-    )
+    wanted = members.select("id").distinct()
+    sets = materialize(docs.join(wanted, "id", "left_semi").mapInArrow(_list_shingles, "id long, shingles array<long>"))
     groups, members = _open_members(members, materialize(_confirmed(_with_first(members), sets)))
     joining = (
         in_block_pairs(members, "bucket", BLOCK)
@@ -217,15 +214,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     joined = connected_components(joining).select(F.col("id").alias("component"), F.col("component").alias("whole"))
 
-    found = (
-        signed.drop("bands")
-        .join(distinct.drop("bands"), same, "left")
+    wholes = materialize(
+        distinct.drop("bands")
         .join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id", "doc_id"))
+        .withColumn("component", F.coalesce("component", "id"))
         .join(joined, "component", "left")
-        .select("doc_id", "n_shingles", F.coalesce("whole", "component").alias("component_id"))
+        .select(*same, "first", F.coalesce("whole", "component").alias("whole"))
+    )
+    firsts = wholes.groupBy("whole").agg(F.min("first").alias("kept"))
+    found = signed.drop("bands").join(wholes.join(firsts, "whole").select(*same, "kept"), same, "left")
+    return found.select(
+        F.col("id").alias("__row"), "doc_id", "n_shingles",
+        F.coalesce("kept.doc_id", "doc_id").alias("component_id"),
+        (F.coalesce("kept.id", "id") == F.col("id")).alias("kept"),
     )
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, and exactly
+    one row of each group has ``kept``, also where rows repeat a ``doc_id`` or have
+    none. Null, empty and blank texts have no shingles and stand alone, but for
+    repetitions under one ``doc_id``.
+    """
+    return _grouped(numbered(docs.select("doc_id", "text"))).drop("__row")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -234,6 +247,7 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; columns unchanged."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group; columns unchanged."""
+    rows = numbered(docs)
+    dropped = _grouped(rows).where(~F.col("kept")).select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
