@@ -202,6 +202,13 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.mix(mixing.sized(odd)).count() == len(ODD)
 
 
+def test_mix_uses_documents_without_or_with_repeated_ids(spark):
+    rows = [(None if i % 2 else 7, f"text {i}", "s") for i in range(200)]
+    mixed = mixing.repeat_for_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    texts = [r["text"] for r in mixed.collect()]
+    assert set(texts) == {t for _, t, _ in rows} and len(texts) == 300
+
+
 def test_shards_are_even_and_growth_moves_little(spark, odd, scratch_dir):
     rows = sharding.shard(odd, f"{scratch_dir}/slots", shards=3).collect()
     for shard in {r["shard"] for r in rows}:

@@ -5,7 +5,8 @@ source as fit are taken first. The rest is a weighted sample without
 replacement: every document draws an exponential key divided by its quality
 weight, keys are sorted within the source, and documents are taken while
 their running word count stays within the budget. Keys derive from the
-document id, so reruns take the same documents.
+document id, so reruns take the same documents; a document without an id gets
+its key from its place in the table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.common import numbered
 from tillstar.session import materialize
 
 #: Weights of the sources in code-point order, repeating.
@@ -67,16 +69,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """How often each document is used: (doc_id, source, size, source_size, target, repeats, taken).
+    """How often each document is used: (__row, doc_id, source, size, source_size, target, repeats, taken).
 
-    ``docs`` has ``doc_id``, ``source``, ``size`` and a positive ``weight``. The
+    ``docs`` has ``doc_id``, ``source``, ``size`` and a positive ``weight``, and may
+    bring the number ``__row`` of each row; rows are numbered here otherwise. The
     document at which a source's running count passes its budget is taken if
     that brings the source nearer its target. Documents without words are never
     in the fractional part. Repeated rows are independent documents.
     """
-    docs = materialize(docs.select("doc_id", "source", "size", "weight"))
+    row = F.col("__row") if "__row" in docs.columns else F.monotonically_increasing_id().alias("__row")
+    docs = materialize(docs.select(row, "doc_id", "source", "size", "weight"))
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")))
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    # the hash passes over nulls, so a row number only counts where there is no id
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("__row"))
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", unnamed), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = (
         docs.withColumn("key", -F.log(uniform) / F.col("weight"))
         # an even spread of the keys over ranges, in key order
@@ -87,7 +93,7 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     ranges = ranges.select(
         F.col("source").alias("of"), "range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("earlier")
     ).join(targets.withColumnRenamed("source", "of2"), F.col("of").eqNullSafe(F.col("of2"))).drop("of2")
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "__row").rowsBetween(Window.unboundedPreceding, 0)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     middle = F.col("upto") - F.col("size") / 2
     chosen = (F.col("size") > 0) & (middle <= F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -97,13 +103,14 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("upto", F.col("upto") + F.col("earlier"))
         .withColumn("epochs", epochs)
         .withColumn("repeats", (F.col("epochs") + F.when(chosen & (F.col("epochs") < MOST_EPOCHS), 1).otherwise(0)).cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
+        .select("__row", "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
     )
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size, weight) of documents."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), quality_weight(F.col("text")).alias("weight"))
+    """(doc_id, source, size, weight) of documents, with their ``__row`` if they are numbered."""
+    number = [c for c in docs.columns if c == "__row"]
+    return docs.select(*number, "doc_id", "source", word_count(F.col("text")).alias("size"), quality_weight(F.col("text")).alias("weight"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,5 +121,6 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeat_for_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix uses it; columns unchanged."""
-    used = mix(sized(docs)).where("repeats > 0").groupBy("doc_id").agg(F.max("repeats").alias("__repeats"))
-    return docs.join(used, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__repeats"))).select(*docs.columns)
+    rows = numbered(docs)
+    used = mix(sized(rows)).where("repeats > 0").select("__row", F.col("repeats").alias("__repeats"))
+    return rows.join(used, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__repeats"))).select(*docs.columns)
