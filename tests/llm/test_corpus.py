@@ -5,11 +5,14 @@ All texts, insults and pages here are invented for the tests.
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import time
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillstar.llm import (
@@ -260,3 +263,27 @@ def test_pages_with_broken_markup_are_read_to_their_end():
     assert warc_derivatives.read_page(page) == ("a <b>\ncde", ["/q?a&b"])
     assert warc_derivatives.read_page("1 < 2 <br>3<p title='open") == ("1 < 2\n3", [])
     assert warc_derivatives.read_page("") == ("", [])
+
+
+def test_a_head_ends_where_the_body_starts():
+    for page in ("<head><title>T</title><p>Hello", "<head><title>T</title>Hello", "<head><meta charset=x><title>T <b></title><div>Hello</div>"):
+        assert warc_derivatives.read_page(page) == ("Hello", []), page
+    assert warc_derivatives.read_page("<head><noscript><img src=x>no</noscript><link rel=x></head><a href=/y>Hello") == ("Hello", ["/y"])
+
+
+def test_payloads_are_read_without_their_codings():
+    page = "<p>Hé there</p>".encode() * 500
+    plain = "\n".join(["Hé there"] * 500)
+
+    def chunked(body):
+        return b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[i : i + 99]), body[i : i + 99]) for i in range(0, len(body), 99)) + b"0\r\n\r\n"
+
+    def text(headers, body):
+        rows = warc_derivatives.derive("<urn:1>", None, None, None, b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body)
+        return rows[1][8].decode()
+
+    assert text(b"Transfer-Encoding: chunked", chunked(page)) == plain
+    assert text(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(page))) == plain
+    assert text(b"Content-Encoding: deflate", zlib.compress(page)) == text(b"Content-Encoding: deflate", zlib.compress(page)[2:-4]) == plain
+    assert text(b"Content-Encoding: br", pa.compress(page, "brotli", asbytes=True)) == plain
+    assert text(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page) == plain  # stored decoded

@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tillstar.llm.common import text_batches
 
 #: Elements whose text no reader sees.
 HIDDEN = {"head", "script", "style", "noscript", "template"}
+#: Elements that can stand in a head; any other one, or text, starts the body.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "noframes", *HIDDEN}
 #: Elements that end a line of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "br", "div", "dd", "dl", "dt", "footer", "form", "h1", "h2", "h3", "h4",
@@ -63,6 +66,8 @@ def read_page(page: str) -> tuple[str, list[str]]:
     hidden: list[str] = []
     at = 0
     for found in MARKUP.finditer(page):
+        if hidden == ["head"] and page[at : found.start()].strip():
+            hidden.clear()
         if not hidden and found.start() > at:
             parts.append(page[at : found.start()])
         at = found.end()
@@ -70,18 +75,24 @@ def read_page(page: str) -> tuple[str, list[str]]:
         if tag is None:
             continue
         tag = tag.lower()
+        if hidden == ["head"] and not end:
+            if tag == "title":
+                hidden.append(tag)
+            elif tag not in IN_HEAD:
+                hidden.clear()
         if tag in BLOCKS:
             parts.append("\n")
         elif end:
             if tag in hidden:
                 del hidden[hidden.index(tag) :]
         elif tag in HIDDEN:
-            hidden.append(tag)
+            if tag != "head" or not hidden:
+                hidden.append(tag)
         elif tag == "body":
             hidden.clear()
         elif tag == "a" and (target := TARGET.search(attributes)):
             links.append(html.unescape(target[1] or target[2] or target[3] or ""))
-    if not hidden:
+    if not hidden or hidden == ["head"]:
         parts.append(page[at:])
     # line ends of the source count like those of blocks; character references are read last
     lines = (" ".join(html.unescape(line).split()) for line in "".join(parts).split("\n"))
@@ -96,6 +107,70 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, _, v in named], payload
 
 
+def unchunk(body: bytes) -> bytes:
+    """The payload of a chunked body; archives also keep bodies whose chunks were joined already."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n").match(body, at):
+        n = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n
+        if not n or at >= len(body):
+            return b"".join(parts)
+        at += 2 if body.startswith(b"\r\n", at) else 1 if body.startswith(b"\n", at) else 0
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflate(data: bytes) -> bytes:
+    """Gzip members or a deflate stream as far as they go; other data comes back as it is."""
+    for window in (47, -15) if data[:2] != b"\x1f\x8b" else (47,):
+        parts, left = [], data
+        while left:
+            stream = zlib.decompressobj(window)
+            try:
+                # in pieces, so that what comes before damage is kept
+                for at in range(0, len(left), 4096):
+                    parts.append(stream.decompress(left[at : at + 4096]))
+                    if stream.eof:
+                        left = stream.unused_data + left[at + 4096 :]
+                        break
+                else:
+                    left = b""
+            except zlib.error:
+                break
+        if any(parts):
+            return b"".join(parts)
+    return data
+
+
+def _decompress(data: bytes, codec: str) -> bytes:
+    parts = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(data), codec) as stream:
+            while part := stream.read(4096):
+                parts.append(part)
+    except OSError:
+        pass
+    return b"".join(parts) or data
+
+
+def _codings(fields: list[tuple[str, str]], header: str) -> list[str]:
+    """The codings that a header names, last applied first."""
+    named = [c.strip().lower() for k, v in fields if k.lower() == header for c in v.split(",")]
+    return named[::-1]
+
+
+def undo(body: bytes, codings: list[str]) -> bytes:
+    """``body`` without the codings it was sent in; one that archives undid already changes nothing."""
+    for coding in codings:
+        if coding == "chunked":
+            body = unchunk(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflate(body)
+        elif coding in ("br", "zstd"):
+            body = _decompress(body, {"br": "brotli"}.get(coding, coding))
+    return body
+
+
 def _charset(fields: list[tuple[str, str]]) -> str:
     for name, value in fields:
         if name.lower() == "content-type" and "charset=" in value.lower():
@@ -117,8 +192,10 @@ def write_record(headers: dict[str, str | None], content: bytes) -> bytes:
 def derive(source: str, uri: str | None, date: str | None, source_digest: str | None, block: bytes) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     status, fields, payload = split_response(block)
+    payload = undo(payload, _codings(fields, "transfer-encoding"))
     own = source_digest or digest(payload)
-    text, links = read_page(payload.decode(_charset(fields), "replace"))
+    page = undo(payload, _codings(fields, "content-encoding"))
+    text, links = read_page(page.decode(_charset(fields), "replace"))
     conversion_id, metadata_id = record_id(source, "conversion"), record_id(source, "metadata")
     described = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in fields)]
     described += [("outlink", link) for link in links] + [("conversion", conversion_id)]
