@@ -129,6 +129,16 @@ def test_language_model_beats_word_frequencies(spark, odd):
     assert class_lm.score_documents(odd.selectExpr("doc_id", "text", "false held_out")).count() == len(ODD)
 
 
+def test_noise_is_less_likely_than_prose(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(words_of(60, i) + [f"rare{i}x{k}" for k in range(20)]), i == 0) for i in range(200)]
+    noise = " ".join("".join(rng.choice("qzxjkvåß") for _ in range(9)) for _ in range(80))  # made up for this test
+    docs = spark.createDataFrame([*rows, (200, noise, True)], "doc_id long, text string, held_out boolean")
+    scored = {r["doc_id"]: r for r in class_lm.score_documents(docs).where("held_out").collect()}
+    assert scored[200]["score"] < 2 * scored[0]["score"]
+    assert scored[0]["score"] < scored[0]["score_known"] < 0 and scored[0]["base_score"] < scored[0]["base_known"] < 0
+
+
 def test_piece_counts_equal_greedy_matching(odd):
     pieces = [b"ab", b"abcd", b"bc", b"cde", b"de", b"dex"]
     counter = token_counts.PieceCounter(pieces)

@@ -5,7 +5,8 @@ word's class follows the class before it and the chance of the word within its
 class. Frequent words are clustered one by one; the others are clustered by
 how they end, so every word of any corpus has a class. The exchange moves one
 word at a time to the class that most raises the likelihood of the training
-text. Each class keeps the share of its words seen once for words never seen.
+text. Each class keeps the share of its words seen once for words never seen;
+such a word also pays for its spelling, letter by letter.
 
 Texts are read once, into blocks of word numbers with a list of the block's
 distinct words. Counts of all words meet in ordinary aggregations and joins on
@@ -177,7 +178,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; rows with ``held_out`` are
     scored but not learnt from. Words are runs without ASCII white space, with
     A-Z lower-cased, and every text, null and empty ones too, closes with an end.
-    Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
+    and base_known and score_known, the parts of both scores that known words give.
     """
     spark = docs.sparkSession
     blocks = materialize(encode_blocks(docs).withColumn("block", F.monotonically_increasing_id()))
@@ -202,17 +204,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         once[row["class"]] = row["n"]
     in_class = moves.sum(axis=0)
     unseen = (once + 0.5) / (in_class + 1)
-    model = spark.sparkContext.broadcast((units, classes, np.log10(chance), in_class, np.minimum(unseen, 0.5), n_tokens, n_words))
+    letters = _letter_chances(vocabulary)
+    model = spark.sparkContext.broadcast((units, classes, np.log10(chance), in_class, np.minimum(unseen, 0.5), letters, n_tokens, n_words))
 
     words = blocks.select("block", F.posexplode("words").alias("at", "word"))
     known = (
         words.join(vocabulary, "word").groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
         .select("block", F.col("known.at").alias("at"), F.col("known.n").alias("n"))
     )
-    names = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    names = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, base_known double, score_known double"
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, classes, log_chance, in_class, unseen, n_tokens, n_words = model.value
+        units, classes, log_chance, in_class, unseen, letters, n_tokens, n_words = model.value
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch.column(k)[i].as_py() for k in ("docs", "held_out", "lengths", "codes", "words")}
@@ -223,22 +226,60 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 base = np.log10((count + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
                 seen = (1 - unseen[own]) * count / np.maximum(in_class[own], 1)
                 emitted = np.log10(np.where(count > 0, seen, unseen[own]))
+                new = np.flatnonzero(count == 0)
+                emitted[new] += spelling([row["words"][i] for i in new], letters)
                 codes = unpack_codes(row["codes"], sum(row["lengths"]))
                 kinds = own[codes]
                 previous = np.concatenate([[classes[units[END]]], kinds[:-1]])
                 starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]]).astype(int)
-                sums = [np.add.reduceat(v, starts) for v in ((count[codes] > 0).astype(np.int64), base[codes], emitted[codes] + log_chance[previous, kinds])]
+                known, plain, scored = count[codes] > 0, base[codes], emitted[codes] + log_chance[previous, kinds]
+                sums = [np.add.reduceat(v, starts) for v in (known.astype(np.int64), plain, scored, plain * known, scored * known)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(row["docs"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
                         "n_tokens": pa.array(row["lengths"], pa.int64()), "n_known": sums[0],
                         "train_tokens": np.full(len(starts), n_tokens, np.int64), "base_score": sums[1], "score": sums[2],
+                        "base_known": sums[3], "score_known": sums[4],
                     }
                 )
 
     return blocks.drop("counts").join(known, "block", "left").drop("block").mapInArrow(score, names)
 
 
+def _letter_pairs(words: list[bytes]) -> np.ndarray:
+    """Each letter with the one before it, as one number; a blank stands before and after each word."""
+    letters = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
+    return letters[:-1] * 256 + letters[1:]
+
+
+def _letter_chances(vocabulary: DataFrame) -> np.ndarray:
+    """Log10 chance of each pair of letters, given its first, in the distinct words of the training texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(256 * 256, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                found += np.bincount(_letter_pairs(batch.column("word").to_pylist()), minlength=256 * 256)
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["pair", "n"])
+
+    parts = vocabulary.where(F.col("word") != F.lit(END)).select("word").mapInArrow(count, "pair long, n long")
+    pairs = np.zeros(256 * 256)
+    for row in parts.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    pairs = pairs.reshape(256, 256)
+    usual = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * 256)
+    return np.log10((pairs + 5 * usual) / (pairs.sum(axis=1, keepdims=True) + 5)).ravel()
+
+
+def spelling(words: list[bytes], letters: np.ndarray) -> np.ndarray:
+    """Log10 chance of the letters of each word and of its end."""
+    if not words:
+        return np.zeros(0)
+    starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
+    return np.add.reduceat(letters[_letter_pairs(words)], starts)
+
+
 def _seen_once(vocabulary: DataFrame, units: dict[bytes, int], classes: np.ndarray) -> DataFrame:
     """(class, n): words of each class that the training texts hold once."""
     shared = vocabulary.sparkSession.sparkContext.broadcast((units, classes))
