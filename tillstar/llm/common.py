@@ -148,3 +148,21 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return e.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         e.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )
+
+
+#: For every byte: A-Z as a-z, other letters, digits and non-ASCII bytes as they are, the rest as a blank.
+_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+
+def word_lists(text: bytes, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text in order, A-Z lower-cased, in lists from about ``size`` bytes each.
+
+    A word is a run of ASCII letters, digits and non-ASCII characters. None is cut.
+    """
+    text = text.translate(_WORD_BYTES)
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
