@@ -63,6 +63,35 @@ def test_knn_equals_brute_force_with_ties_and_repeats(spark):
         assert got[qid] == pytest.approx(ty[order].mean()), qid
 
 
+def test_knn_in_crowded_and_sparse_places(spark, monkeypatch):
+    """Most points lie in a few cents, a third of all on one spot, some very far off; weights are large."""
+    from tillstar.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "SAMPLES_A_LEAF", 8)
+    rng = np.random.default_rng(11)
+    n = 900
+    u, s = rng.integers(100, 140, n), rng.integers(100, 160, n)
+    u[:300], s[:300] = 111, 122
+    far = slice(300, 340)
+    u[far], s[far] = rng.integers(0, 10**9, 40), rng.integers(0, 10**17, 40)
+    rows = [(i, int(u[i]), int(s[i]), int(rng.integers(1, 50)), bool(rng.random() < 0.3)) for i in range(n)]
+    df = spark.createDataFrame(rows, "sales_id long, u long, s long, quantity int, is_test boolean").select(
+        "sales_id", (F.col("u").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("unit_price"),
+        (F.col("s").cast("decimal(20,0)") / 100).cast("decimal(21,2)").alias("total_spend"), "quantity", "is_test",
+    )
+    missing = df.where("sales_id = 5").withColumn("unit_price", F.lit(None).cast("decimal(10,2)")).withColumn("sales_id", F.lit(-1).cast("long"))
+    for weights in ((1, 1), (10**30 + 7, 3 * 10**29)):
+        train, test = df.where("not is_test").union(missing), df.where("is_test").union(missing)
+        got = {r[0]: r[1] for r in knn_regress(train, test, "unit_price", "total_spend", "quantity", weights=weights).collect()}
+        assert got.pop(-1) is None
+        own = [r for r in rows if not r[4]]
+        assert set(got) == {r[0] for r in rows if r[4]}
+        for i, qu, qs, _, is_test in rows:
+            if is_test:
+                near = sorted((weights[0] * (r[1] - qu) ** 2 + weights[1] * (r[2] - qs) ** 2, r[0], r[3]) for r in own)[:7]
+                assert got[i] == pytest.approx(sum(y for *_, y in near) / 7), i
+
+
 def test_knn_needs_k_training_rows(spark):
     train = _knn_rows(spark, [(1, 1, 1, 1)])
     with pytest.raises(ValueError):
@@ -149,17 +178,29 @@ def test_exact_quantile_matches_numpy(spark):
     assert got == pytest.approx(list(np.quantile(many, [0.25, 0.5, 0.99])))
 
 
-def test_exact_quantile_narrowing_path(spark, monkeypatch):
+@pytest.mark.parametrize("ranges", [2, 4096])
+def test_quantiles_of_several_columns_at_once(spark, monkeypatch, ranges):
     from tillstar.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10)
-    monkeypatch.setattr(quantiles, "CANDIDATE_LIMIT", 50)
+    monkeypatch.setattr(quantiles, "RANGES", ranges)
     rng = np.random.default_rng(5)
-    vals = rng.normal(size=20000)
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    n, got = quantiles.exact_quantiles_of(df, "v", [0.99, 0.5])
-    assert n == 20000
-    assert got == pytest.approx(list(np.quantile(vals, [0.99, 0.5])))
+    columns = {
+        "normal": rng.normal(size=3000),
+        "wide": np.concatenate([rng.normal(size=2990), [1e300, -1.7e308, 1.7e308, 5e-324, 0.0, 1e-300, 1e9, 1e10, 2.5, 2.5]]),
+        "hot": np.where(rng.random(3000) < 0.9, 3.0, rng.integers(0, 9, 3000)),
+    }
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(*columns.values())], ", ".join(f"{c} double" for c in columns))
+    qs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    for values, (n, got) in zip(columns.values(), quantiles.column_quantiles(df, list(columns), qs)):
+        assert n == 3000
+        assert got == pytest.approx(list(np.quantile(values, qs)), rel=1e-12)
+
+
+def test_quantiles_of_missing_values(spark):
+    df = spark.createDataFrame([(None, None), (float("nan"), 4.0)], "a double, b double")
+    from tillstar.operators.quantiles import column_quantiles
+
+    assert column_quantiles(df, ["a", "b"], [0.5]) == [(0, [None]), (1, [4.0])]
 
 
 def test_dense_key_with_hot_copies(spark):

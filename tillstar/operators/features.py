@@ -81,6 +81,21 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataF
     return out
 
 
+def exact_spread(df: DataFrame, col: str) -> int:
+    """The population variance of a decimal column in cents, times the square of the number of rows: a whole number."""
+    x = (F.col(col) * 100).cast("decimal(38,0)")
+    part = F.lit(10**9).cast("decimal(38,0)")
+    rows = df.select(x.alias("x")).na.drop().withColumn("low", F.col("x") % part)
+    rows = rows.withColumn("high", ((F.col("x") - F.col("low")) / part).cast("decimal(19,0)"))
+    low = F.col("low").cast("decimal(10,0)")  # squares of parts fit where those of the whole would not
+    n, total, high, mixed, small = rows.agg(
+        F.count("x"), F.sum("x"), F.sum(F.col("high") * F.col("high")), F.sum(F.col("high") * low), F.sum(low * low)
+    ).first()
+    if not n:
+        return 0
+    return n * (int(high) * 10**18 + 2 * int(mixed) * 10**9 + int(small)) - int(total) ** 2
+
+
 def one_hot(df: DataFrame, col: str, drop_first: bool = True) -> DataFrame:
     """One 0/1 column per category of ``col`` except the first in sort order.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.quantiles import exact_quantiles_of
+from tillstar.operators.quantiles import column_quantiles
 from tillstar.schemas import BUSINESS_COLUMNS
 
 
@@ -61,7 +61,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Times are seconds since 1970-01-01 wall-clock and get no deviation.
     Null and NaN values are skipped. One pass computes the moments of every
-    column; one more aggregate per column gives its three quartiles.
+    column, and one more counts the values that all quartiles are found in.
     """
     spark: SparkSession = df.sparkSession
     values = {name: _is_time(df, name) for name in columns}
@@ -75,17 +75,13 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
-            F.approx_count_distinct(x, 0.05).alias(f"d{i}"),
         ]
     s = projected.agg(*aggs).first()
+    quartiles = column_quantiles(projected, projected.columns, [0.25, 0.5, 0.75])
     rows = []
     for i, name in enumerate(columns):
         count = int(s[f"count{i}"])
-        if count:
-            one = projected.select(F.col(f"v{i}").alias("v"))
-            _, qv = exact_quantiles_of(one, "v", [0.25, 0.5, 0.75], distinct_hint=int(s[f"d{i}"]))
-        else:
-            qv = [None, None, None]
+        _, qv = quartiles[i]
         std = None if (values[name] or count < 2) else s[f"std{i}"]
         rows.append(
             (

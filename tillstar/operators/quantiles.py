@@ -3,140 +3,99 @@
 The exact quantile at q over n values is linear interpolation at position
 h = q*(n-1) of the ascending values (0-based), the rule pandas uses.
 
-Values are first counted per distinct value (a distributed, map-side combined
-aggregate, so a hot value costs one entry). When the number of distinct values
-is small enough, ``percentile(value, q, frequency)`` over those counts finishes
-the job. Otherwise the two order statistics that bracket h are found by
-narrowing: approximate quantiles give a value window that must contain them,
-exact counts below the window confirm it, and the search repeats inside the
-window until few distinct values remain. Only counts and a bounded list of
-candidate values ever reach the driver.
+One pass counts the distinct values of all columns, so a hot value is one row
+from then on. The values at the wanted positions are then searched for in these
+counts: a column's span is split into ranges, the values in each are counted,
+and the range that holds the position is split again, until it holds a single
+value. All columns and positions share each step, and only the ranges' counts
+reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct values a single percentile task may merge before narrowing is used.
-DISTINCT_LIMIT = 2_000_000
-# Candidate values collected to the driver at the end of narrowing.
-CANDIDATE_LIMIT = 200_000
+from tillstar.session import materialize
 
+#: Ranges that a span is split into at each step.
+RANGES = 4096
 
-def _value_counts(df: DataFrame, col: str) -> DataFrame:
+
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(c, v, n): how often each value v occurs in the column numbered c; infinite ones count as the largest double."""
+    ends = F.lit(-sys.float_info.max), F.lit(sys.float_info.max)
+    values = [
+        F.struct(F.lit(i).alias("c"), F.col(f"`{name}`").cast("double").alias("v")) for i, name in enumerate(cols)
+    ]
     return (
-        df.select(F.col(col).cast("double").alias("v"))
+        df.select(F.inline(F.array(*values)))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
-        .groupBy("v")
+        .groupBy("c", F.greatest(F.least("v", ends[1]), ends[0]).alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def _walk(window: DataFrame, wanted: list[int], below: int) -> dict[int, float]:
-    """Stream the sorted (v, n) rows of a bounded window and pick the ranks."""
-    result: dict[int, float] = {}
-    seen = below
-    pending = sorted(wanted)
-    for row in window.orderBy("v").toLocalIterator():
-        seen_next = seen + int(row["n"])
-        while pending and pending[0] < seen_next:
-            result[pending.pop(0)] = float(row["v"])
-        seen = seen_next
-        if not pending:
-            break
-    return result
-
-
-def _order_statistics(
-    values: DataFrame, counts: DataFrame, ranks: Sequence[int]
-) -> dict[int, float]:
-    """Values at 0-based ranks; ``values`` has one row per value (column v),
-    ``counts`` one row per distinct value (v, n)."""
-    wanted = sorted(set(ranks))
-    lo = None  # exclusive lower bound of the window
-    hi = None  # inclusive upper bound of the window
-    below = 0  # rows strictly below the window
-    width = 0.002
-    while True:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("v") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        window = counts.where(cond)
-        stats = window.agg(
-            F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")
-        ).first()
-        distinct, rows = int(stats["d"]), int(stats["rows"])
-        if distinct <= CANDIDATE_LIMIT or width >= 1:
-            return _walk(window, wanted, below)
-        local = [r - below for r in wanted]
-        p_lo = max(0.0, min(local) / max(rows - 1, 1) - width)
-        p_hi = min(1.0, max(local) / max(rows - 1, 1) + width)
-        accuracy = int(min(1_000_000, max(10_000, 20 / width)))
-        bounds = (
-            values.where(cond)
-            .agg(F.percentile_approx("v", F.array(F.lit(p_lo), F.lit(p_hi)), F.lit(accuracy)))
-            .first()[0]
-        )
-        a, b = float(bounds[0]), float(bounds[1])
-        check = window.agg(
-            F.coalesce(F.sum(F.when(F.col("v") < a, F.col("n"))), F.lit(0)).alias("lt"),
-            F.coalesce(F.sum(F.when(F.col("v") <= b, F.col("n"))), F.lit(0)).alias("le"),
-            F.max(F.when(F.col("v") < a, F.col("v"))).alias("prev"),
-        ).first()
-        lt, le = int(check["lt"]), int(check["le"])
-        if below + lt <= wanted[0] and below + le > wanted[-1]:
-            if check["prev"] is not None:
-                lo = float(check["prev"])
-            hi = b
-            below += lt
-            width = max(width / 4, 1e-6)
+def _split(counts: DataFrame, spans: Sequence[tuple[int, float, float]]) -> list[list[tuple[int, float, float]]]:
+    """For each span (column, lowest, highest value), its ranges in order: (values, lowest, highest)."""
+    place = None
+    for number, (column, low, high) in enumerate(spans):
+        half = 0.5 if math.isinf(high - low) else 1.0  # so that the width stays finite
+        share = (F.col("v") * half - low * half) / (high * half - low * half)
+        cell = F.least(F.floor(share * RANGES), F.lit(RANGES - 1)) + number * RANGES
+        inside = (F.col("c") == column) & (F.col("v") >= low) & (F.col("v") <= high)
+        place = F.when(inside, cell) if place is None else place.when(inside, cell)
+    cells = counts.groupBy(place.alias("cell")).agg(F.sum("n"), F.min("v"), F.max("v")).where("cell is not null")
+    ranges: list[list[tuple[int, float, float]]] = [[] for _ in spans]
+    for cell, *own in sorted(cells.collect()):
+        ranges[cell // RANGES].append(tuple(own))
+    return ranges
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> list[tuple[int, list[float | None]]]:
+    """For each column, how many values it has and their exact quantiles; null and NaN are no values."""
+    counts = materialize(_value_counts(df, cols))
+    totals = {r[0]: r[1:] for r in counts.groupBy("c").agg(F.sum("n"), F.min("v"), F.max("v")).collect()}
+    value: dict[tuple[int, int], float] = {}
+    open_spans: dict[tuple[int, float, float], list[tuple[int, int]]] = {}
+
+    def narrow(column: int, low: float, high: float, below: int, rank: int) -> None:
+        if low == high:
+            value[column, rank] = low
         else:
-            width *= 4
-
-
-def exact_quantiles_of(
-    df: DataFrame, col: str, qs: Sequence[float], distinct_hint: int | None = None
-) -> tuple[int, list[float | None]]:
-    """(n, values) of exact, linearly interpolated quantiles of one column.
-
-    ``distinct_hint`` (an estimate of the number of distinct values, e.g. from
-    ``approx_count_distinct`` in an earlier pass) skips the sizing pass.
-    """
-    counts = _value_counts(df, col)
-    if distinct_hint is None or distinct_hint > DISTINCT_LIMIT // 2:
-        stats = counts.agg(F.count(F.lit(1)).alias("d")).first()
-        distinct_hint = int(stats["d"])
-    if distinct_hint <= DISTINCT_LIMIT:
-        row = counts.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-            F.percentile(F.col("v"), F.array(*[F.lit(float(q)) for q in qs]), F.col("n")).alias("p"),
-        ).first()
-        n = int(row["rows"])
-        if n == 0:
-            return 0, [None for _ in qs]
-        return n, [float(x) for x in row["p"]]
-    n = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    if n == 0:
-        return 0, [None for _ in qs]
-    raw = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
-    )
-    out = []
-    for q in qs:
-        h = q * (n - 1)
-        k = int(math.floor(h))
-        ranks = [k] + ([k + 1] if k + 1 < n else [])
-        values = _order_statistics(raw, counts, ranks)
-        x0 = values[k]
-        x1 = values.get(k + 1, x0)
-        out.append(x0 + (h - k) * (x1 - x0))
-    return n, out
+            open_spans.setdefault((column, low, high), []).append((rank, below))
+
+    for column, (n, low, high) in totals.items():
+        for rank in {min(n - 1, math.floor(q * (n - 1)) + step) for q in qs for step in (0, 1)}:
+            narrow(column, low, high, 0, rank)
+    while open_spans:
+        spans, open_spans = open_spans, {}
+        for (span, wanted), ranges in zip(spans.items(), _split(counts, list(spans))):
+            for rank, below in wanted:
+                for n, low, high in ranges:
+                    if below + n > rank:
+                        break
+                    below += n
+                narrow(span[0], low, high, below, rank)
+
+    def at(column: int, q: float) -> float | None:
+        if column not in totals:
+            return None
+        h = q * (totals[column][0] - 1)
+        low = value[column, math.floor(h)]
+        share = h - math.floor(h)
+        return low + share * (value[column, math.floor(h) + 1] - low) if share else low
+
+    return [(totals[i][0] if i in totals else 0, [at(i, q) for q in qs]) for i in range(len(cols))]
+
+
+def exact_quantiles_of(df: DataFrame, col: str, qs: Sequence[float]) -> tuple[int, list[float | None]]:
+    """(n, values) of exact, linearly interpolated quantiles of one column."""
+    return column_quantiles(df, [col], qs)[0]
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> tuple[int, float | None]:
@@ -146,23 +105,9 @@ def exact_quantile(df: DataFrame, col: str, q: float) -> tuple[int, float | None
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> tuple[int, dict[str, float | None]]:
-    """Exact q-quantile of several columns over the same rows; (row count, limits).
-
-    One pass sizes every column (row count and a distinct-value estimate),
-    then one aggregate per column finishes it.
-    """
-    sizing = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols],
-    ).first()
-    n = int(sizing["_n"])
-    if n == 0:
-        return 0, {c: None for c in cols}
-    limits: dict[str, float | None] = {}
-    for c in cols:
-        _, values = exact_quantiles_of(df, c, [q], distinct_hint=int(sizing[c]))
-        limits[c] = values[0]
-    return n, limits
+    """Exact q-quantile of several columns without missing values, and the number of rows."""
+    found = column_quantiles(df, cols, [q])
+    return found[0][0], {name: values[0] for name, (_, values) in zip(cols, found)}
 
 
 def approx_quantiles(

@@ -21,7 +21,8 @@ from tillstar.functions.scalar import (
     weekday_name,
 )
 from tillstar.operators.keys import add_dense_key
-from tillstar.schemas import FACT_ORDER, STAGING_COLUMNS, WIDE_COLUMNS
+from tillstar.schemas import FACT_ORDER, WIDE_COLUMNS
+from tillstar.session import materialize
 
 
 def stage_lines(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -83,7 +84,8 @@ def dim_time(staging: DataFrame) -> DataFrame:
 
 
 def _number_facts(unkeyed: DataFrame) -> DataFrame:
-    keyed = add_dense_key(unkeyed, FACT_ORDER, "sales_id")
+    # numbering reads its input twice; the joins behind it should run once
+    keyed = add_dense_key(materialize(unkeyed), FACT_ORDER, "sales_id")
     return keyed.select("sales_id", *FACT_ORDER)
 
 
@@ -161,6 +163,3 @@ def star_join(
         "country",
     ).select(*WIDE_COLUMNS)
 
-
-def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

@@ -6,6 +6,8 @@ script reads the star join directly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +53,21 @@ def mining_quantity_price_segments(spark: SparkSession, data_dir: str) -> DataFr
     return kmeans_segments(wide_rows(spark, data_dir), ["quantity", "unit_price"])
 
 
-def _knn_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(features.train_test_split(spend_rows(spark, data_dir)))
+def knn_scored(spend: DataFrame, scaled: bool = False) -> DataFrame:
+    """Held-out rows of ``spend`` with the mean quantity of their nearest training rows.
+
+    ``scaled`` measures both features in their own deviation over all rows, so
+    their units do not matter. Squared differences are then weighted with the
+    other feature's variance, which keeps distances whole numbers.
+    """
+    rows = materialize(features.train_test_split(spend))
+    weights = (1, 1)
+    if scaled:
+        price, total = (features.exact_spread(rows, c) or 1 for c in ("unit_price", "total_spend"))
+        weights = (total // math.gcd(price, total), price // math.gcd(price, total))
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
-    predicted = knn_regress(train, test, "unit_price", "total_spend", "quantity", k=KNN_NEIGHBOURS)
+    predicted = knn_regress(train, test, "unit_price", "total_spend", "quantity", KNN_NEIGHBOURS, weights=weights)
     return test.join(predicted, "sales_id").select(
         "sales_id",
         "unit_price",
@@ -66,12 +78,17 @@ def _knn_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _knn_scored(spark, data_dir)
+    return knn_scored(spend_rows(spark, data_dir))
+
+
+def knn_predictions_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``knn_predictions``, with both features standardised first."""
+    return knn_scored(spend_rows(spark, data_dir), scaled=True)
 
 
 def mining_knn_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test sizes, MSE and R² of the seven-neighbour regression."""
-    scored = materialize(_knn_scored(spark, data_dir))
+    scored = materialize(knn_scored(spend_rows(spark, data_dir)))
     n_train = spend_rows(spark, data_dir).count() - scored.count()
     return regression_scores(scored).select(
         F.lit(n_train).cast("bigint").alias("train_rows"),
@@ -83,7 +100,7 @@ def mining_knn_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: actual and predicted quantity per test row, plus their common range."""
-    scored = _knn_scored(spark, data_dir)
+    scored = knn_scored(spend_rows(spark, data_dir))
     lo, hi = scored.agg(F.min("actual"), F.max("actual")).first()
     return scored.select(
         "sales_id", "actual", "predicted",

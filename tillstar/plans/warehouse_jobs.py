@@ -7,7 +7,7 @@ give identical contents (keys follow the data, not the partitioning).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    stored: set[str] = field(default_factory=set, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -42,12 +43,12 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def wide(self) -> DataFrame:
-        return star_join(
-            self.table("fact_sales"),
-            self.table("dim_customer"),
-            self.table("dim_product"),
-            self.table("dim_time"),
-        )
+        """The wide sales rows, joined and stored the first time they are asked for."""
+        if "wide" not in self.stored:
+            dims = [self.table(name) for name in ("dim_customer", "dim_product", "dim_time")]
+            write_table(star_join(self.table("fact_sales"), *dims), self.path("wide"))
+            self.stored.add("wide")
+        return self.table("wide")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
