@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
+import pytest
 from conftest import assert_same_multiset, data_root, rows_of_spark
 from pyspark.sql import functions as F
 
@@ -114,14 +115,14 @@ def test_workbook_decoding(spark):
     files = spark.createDataFrame(
         [("a.xlsx", bytearray(a)), ("b.xlsx", bytearray(b)), ("c.xlsx", bytearray(broken))], "path string, content binary"
     )
-    rows = workbooks.read_workbooks(files).orderBy("path", "sheet_row").collect()
+    rows = workbooks.typed_lines(workbooks.workbook_cells(files)).orderBy("path", "sheet_row").collect()
     assert [(r["path"], r["sheet_row"]) for r in rows] == [("a.xlsx", 2), ("a.xlsx", 3), ("b.xlsx", 2)]
     assert rows[0]["InvoiceNo"] == "1001" and rows[0]["Description"] == "RED MUG "
     assert rows[0]["InvoiceDate"] == dt.datetime(2010, 12, 1, 8, 24)
     assert rows[1]["StockCode"] == "85123" and rows[1]["Description"] is None and rows[1]["CustomerID"] is None
     assert rows[1]["InvoiceDate"] == dt.datetime(2010, 12, 1, 8, 26)
     assert rows[2]["InvoiceDate"] == dt.datetime(1904, 1, 1, 12, 0) and rows[2]["Description"] == "CRÈME ★"
-    assert [r["path"] for r in workbooks.undecodable_files(files).collect()] == ["c.xlsx"]
+    assert [r["path"] for r in workbooks.undecodable_files(workbooks.workbook_cells(files)).collect()] == ["c.xlsx"]
 
 
 def test_csv_round_trip(spark, scratch_dir):
@@ -162,14 +163,59 @@ def test_streams_equal_batch(spark):
     )
 
 
-def test_incremental_load_resumes(spark, scratch_dir):
+def test_incremental_load_in_parts_equals_one_load(spark, scratch_dir):
+    """A day delivered in two halves, a stop between groups of days and a repeated run lose and double nothing."""
     data_dir = f"{data_root()}/sf0.001"
     lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
-    one = f"{scratch_dir}/inc_one"
-    incremental.load_pending(spark, lines, one)
-    two = f"{scratch_dir}/inc_two"
-    cut = dt.date(2024, 12, 1)
-    incremental.load_pending(spark, lines.where(F.to_date("ingested_at") < F.lit(cut)), two)
+    one, two = f"{scratch_dir}/inc_one", f"{scratch_dir}/inc_two"
+    last = lines.agg(F.to_date(F.max("ingested_at"))).first()[0]
+    incremental.load_pending(spark, lines, one, closed=last)
+    landed = F.to_date("ingested_at")
+    cut = lines.where(landed >= F.lit(dt.date(2024, 12, 1))).agg(F.min(landed)).first()[0]
+    half = lines.where((landed < F.lit(cut)) | ((landed == F.lit(cut)) & (F.xxhash64("InvoiceNo", "StockCode") % 2 == 0)))
+    assert 0 < half.where(landed == F.lit(cut)).count() < lines.where(landed == F.lit(cut)).count()
+    incremental.load_pending(spark, half, two, days=200)
     incremental.load_pending(spark, lines, two)
     assert incremental.load_pending(spark, lines, two) == 0
+    assert incremental.load_pending(spark, lines, two, closed=last) == 1
     assert_same_multiset(rows_of_spark(incremental.fact_table(spark, one)), rows_of_spark(incremental.fact_table(spark, two)))
+    assert incremental.grown_days(spark, lines, two).count() == 0
+    late = lines.unionByName(lines.where(landed == F.lit(cut)).limit(1))
+    assert [r["batch_date"] for r in incremental.grown_days(spark, late, two).collect()] == [cut]
+
+
+def test_late_lines_in_any_arrival_order(spark, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/invoice_lines.parquet")
+    cuts = [dt.date(2020, 1, 1), dt.date(2024, 6, 1), dt.date(2025, 3, 1), dt.date(2030, 1, 1)]
+    parts = [lines.where(F.to_date("ingested_at").between(a, b - dt.timedelta(days=1))) for a, b in zip(cuts, cuts[1:])]
+
+    def in_order(order):
+        def run(stream, process, checkpoint):
+            for batch_id, part in enumerate(order):
+                process(parts[part], batch_id)
+                process(parts[part], batch_id)  # a replay after a stop
+
+        return run
+
+    want = rows_of_spark(stream_lines.late_lines_batch(spark, f"{data_root()}/sf0.001"))
+    assert want
+    for order in ((0, 1, 2), (2, 0, 1)):
+        monkeypatch.setattr(stream_lines, "run_to_completion", in_order(order))
+        root = f"{scratch_dir}/late-{order[0]}"
+        stream_lines.stream_late(lines, root)
+        assert_same_multiset(rows_of_spark(stream_lines.quarantined(spark, root)), want)
+
+
+def test_prices_are_rounded_once_and_very_long_ones_named(spark):
+    prices = {"1.00499999999999": "1.00", "1.005": "1.01", "-1.005": "-1.01", "1e2": "100.00", "9" * 30: "precision", "1" + "0" * 50: "precision", "1.2.3": "type", "": None}
+    rows = [(p, 1, 8, ["1", "A", "x", "1", "2024-01-02 10:00:00", p or None, "1.0", "Spain"]) for p in prices]
+    typed = extracts.typed_records(spark.createDataFrame(rows, extracts.RECORD_SCHEMA)).collect()
+    assert {r["path"]: r["reason"] or (r["unitprice"] and str(r["unitprice"])) for r in typed} == prices
+
+
+def test_a_workbook_with_a_number_out_of_range_is_set_aside():
+    row = {"sheet_row": 2, "Quantity": "3000000000", "Quantity__num": True, "InvoiceDate": None, "InvoiceDate__num": False}
+    workbooks._check_numbers([row | {"Quantity": "-5"}])
+    for name in ("Quantity", "InvoiceDate"):
+        with pytest.raises(ValueError, match="out of range"):
+            workbooks._check_numbers([row | {"Quantity": "1", name: "3000000000", f"{name}__num": True}])

@@ -44,7 +44,7 @@ def _round_half_away(c: F.Column, places: int) -> F.Column:
 
     Values too large for the decimal give null, which callers treat as too large.
     """
-    return F.round(c.cast("string").try_cast("decimal(38,10)"), places)
+    return c.cast("string").try_cast(f"decimal(38,{places})")
 
 
 def column_limits_audit(raw: DataFrame) -> DataFrame:

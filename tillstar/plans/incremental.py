@@ -11,14 +11,21 @@ member's id follows (first day it was staged, grain order), a line matches
 only members first staged on or before its own day, and sales ids follow
 (day, fact order). The result is the same as loading the days in order.
 
-A run writes its new members and facts into ``run=N`` folders and then its
-entry in the commit log; readers ignore runs without a log entry, and a
-retried run overwrites its own folders, so a stop at any point loses and
-doubles nothing, and a committed day is never loaded again.
+A day is loaded once it is closed, that is once no more lines can land on it:
+when the caller says so, or when a later day has begun to land. Until then its
+lines wait, so a day that is delivered in parts is loaded whole.
+
+Days are committed in groups. A run writes its new members and facts into
+``run=N`` folders and then its entry in the commit log; readers ignore runs
+without a log entry, and a retried run overwrites its own folders, so a stop at
+any point loses and doubles nothing, and a committed day is never loaded again.
+The log keeps each day's number of lines, to find days that grew all the same.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +35,15 @@ from tillstar.operators.cleaning import LANDED, complete, positive_amounts
 from tillstar.operators.keys import add_dense_key
 from tillstar.operators.warehouse import stage_lines
 from tillstar.schemas import FACT_COLUMNS, FACT_ORDER
-from tillstar.session import materialize, scratch_path
+from tillstar.session import lasting_path, materialize
 from tillstar.sources.landed import read_landed_lines
 
-_LOG_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("batch_date", T.DateType())])
+#: Days committed together.
+DAYS_A_RUN = 366
+
+_LOG_SCHEMA = T.StructType(
+    [T.StructField("run", T.LongType()), T.StructField("batch_date", T.DateType()), T.StructField("lines", T.LongType())]
+)
 
 
 def _read_runs(spark: SparkSession, root: str, name: str, committed: list[int]) -> DataFrame | None:
@@ -80,16 +92,39 @@ def _new_members(
     return add_dense_key(members, ["first_batch", *grain], key, start=start)
 
 
-def load_pending(spark: SparkSession, lines: DataFrame, root: str) -> int:
-    """Load every batch date not yet committed; returns the number of dates loaded."""
-    log = _committed(spark, root)
-    runs = sorted({r["run"] for r in log.select("run").distinct().collect()})
+def _by_day(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("batch_date", F.to_date("ingested_at"))
+
+
+def grown_days(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """(batch_date, lines, landed) for each loaded day that has more lines now than when it was loaded."""
+    landed = _by_day(lines).groupBy("batch_date").agg(F.count(F.lit(1)).alias("landed"))
+    return _committed(spark, root).select("batch_date", "lines").join(landed, "batch_date").where("landed > lines")
+
+
+def load_pending(spark: SparkSession, lines: DataFrame, root: str, closed: dt.date | None = None, days: int = DAYS_A_RUN) -> int:
+    """Load every closed day not yet committed, ``days`` in a run; returns the number of days loaded.
+
+    ``closed`` is the last day on which no more lines will land. Without it, that
+    is the day before the newest one that has lines.
+    """
+    landed = _by_day(lines).groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"))
+    pending = landed.join(_committed(spark, root), "batch_date", "left_anti").orderBy("batch_date").collect()  # a row a day
+    if closed is None:
+        newest = lines.agg(F.to_date(F.max("ingested_at"))).first()[0]
+        pending = [r for r in pending if r["batch_date"] < newest]
+    else:
+        pending = [r for r in pending if r["batch_date"] <= closed]
+    for start in range(0, len(pending), days):
+        _load_days(spark, lines, root, {r["batch_date"]: r["lines"] for r in pending[start : start + days]})
+    return len(pending)
+
+
+def _load_days(spark: SparkSession, lines: DataFrame, root: str, days: dict[dt.date, int]) -> None:
+    """Load and commit some days in one run; they must follow all committed ones."""
+    runs = sorted({r["run"] for r in _committed(spark, root).select("run").distinct().collect()})
     run = (runs[-1] + 1) if runs else 1
-    batched = lines.withColumn("batch_date", F.to_date("ingested_at"))
-    pending = batched.join(log.select("batch_date").distinct(), "batch_date", "left_anti")
-    dates = pending.select("batch_date").distinct()
-    if dates.limit(1).count() == 0:
-        return 0
+    pending = _by_day(lines).where(F.col("batch_date").isin(list(days)))
 
     clean = clean_per_batch(pending)
     staged = materialize(stage_lines(clean, carry=("batch_date",)))
@@ -144,9 +179,8 @@ def load_pending(spark: SparkSession, lines: DataFrame, root: str) -> int:
     keyed = add_dense_key(facts, ["batch_date", *FACT_ORDER], "sales_id", start=max_id(old_f, "sales_id") + 1)
     keyed.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{root}/fact_sales/run={run}")
 
-    committed = dates.select(F.lit(run).cast("bigint").alias("run"), "batch_date")
-    committed.write.mode("overwrite").parquet(f"{root}/commit_log/run={run}")
-    return committed.count()
+    log = spark.createDataFrame([(run, day, n) for day, n in days.items()], _LOG_SCHEMA)
+    log.coalesce(1).write.mode("overwrite").parquet(f"{root}/commit_log/run={run}")
 
 
 def fact_table(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +194,11 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed lines day by day into an empty warehouse; returns the facts."""
-    root = scratch_path(spark, "incremental")
-    load_pending(spark, read_landed_lines(spark, data_dir), root)
+    """Load what the folder's landed lines add to its warehouse, day by day, and return all facts.
+
+    The folder is taken as delivered, its last day included.
+    """
+    root = lasting_path(spark, "incremental", data_dir)
+    lines = read_landed_lines(spark, data_dir)
+    load_pending(spark, lines, root, closed=lines.agg(F.to_date(F.max("ingested_at"))).first()[0] or dt.date.min)
     return fact_table(spark, root)

@@ -25,8 +25,9 @@ def extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_and_store(files: DataFrame, root: str) -> DataFrame:
     """Decode every workbook once and keep the rows as a columnar table."""
-    write_table(workbooks.undecodable_files(files), f"{root}/undecodable_workbooks")
-    return write_table(workbooks.read_workbooks(files), f"{root}/workbook_lines")
+    cells = write_table(workbooks.workbook_cells(files), f"{root}/workbook_cells")
+    write_table(workbooks.undecodable_files(cells), f"{root}/undecodable_workbooks")
+    return write_table(workbooks.typed_lines(cells), f"{root}/workbook_lines")
 
 
 def extract_from_workbooks(files: DataFrame, root: str) -> DataFrame:

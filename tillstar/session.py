@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tillstar-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, label: str, source: str) -> str:
+    """The folder of a job that goes on where it stopped: the same in every session, one for each ``source``."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark).rpartition("/")[0]
+    return f"{root.rstrip('/')}/tillstar-{label}-{hashlib.md5(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, so later passes see the same rows.
 

@@ -77,8 +77,8 @@ def _field(i: int) -> Column:
     return F.col("fields")[i]
 
 
-def _rounded_price(c: Column) -> Column:
-    return F.round(F.trim(c).try_cast("decimal(38,10)"), 2)
+# A decimal number as text, with or without an exponent.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     inv, code, desc, qty, ts, price, cust, country = [_field(i) for i in range(8)]
     qty_v = F.trim(qty).try_cast("int")
     ts_v = try_parse_timestamp(F.trim(ts))
-    price_r = _rounded_price(price)
+    price_r = F.trim(price).try_cast("decimal(38,2)")  # rounded once, half away from zero
     cust_v = F.trim(cust).try_cast("decimal(38,18)")
     checks = [
         ("invoiceno", F.when(F.char_length(inv) > INVOICE_NO_MAX_LENGTH, F.lit("length"))),
@@ -95,8 +95,8 @@ def typed_records(records: DataFrame) -> DataFrame:
         ("invoicedate", F.when(ts.isNotNull() & ts_v.isNull(), F.lit("type"))),
         (
             "unitprice",
-            F.when(price.isNotNull() & price_r.isNull(), F.lit("type")).when(
-                F.abs(price_r) >= F.lit(100_000_000), F.lit("precision")
+            F.when(price.isNotNull() & price_r.isNull() & ~F.trim(price).rlike(_NUMBER), F.lit("type")).when(
+                price.isNotNull() & F.coalesce(F.abs(price_r) >= F.lit(100_000_000), F.lit(True)), F.lit("precision")
             ),
         ),
         ("customerid", F.when(cust.isNotNull() & cust_v.isNull(), F.lit("type"))),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import try_parse_timestamp
 from tillstar.schemas import BUSINESS_COLUMNS
+from tillstar.session import shuffle_partitions
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -139,6 +140,18 @@ def _empty_row(path: str, error: str) -> dict:
     return row
 
 
+# Largest value of a number cell by column: a whole number of 32 bits, the last day that dates can show.
+_NUMBER_LIMITS = {"Quantity": 2**31, "InvoiceDate": 2_958_466}
+
+
+def _check_numbers(rows: list[dict]) -> None:
+    """Refuse a workbook with a number that its column cannot hold."""
+    for row in rows:
+        for name, limit in _NUMBER_LIMITS.items():
+            if row[f"{name}__num"] and not abs(float(row[name])) < limit:
+                raise ValueError(f"row {row['sheet_row']}: {name} {row[name]} is out of range")
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["path", "sheet_row", "date1904", "error"] + [
         x for c in BUSINESS_COLUMNS for x in (c, f"{c}__num")
@@ -147,6 +160,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 rows = list(decode_workbook(path, bytes(content)))
+                _check_numbers(rows)
             except Exception as exc:  # whatever a damaged file raises, it alone is set aside, and wholly
                 rows = [_empty_row(path, f"{type(exc).__name__}: {exc}")]
             for start in range(0, len(rows), _BATCH):
@@ -158,7 +172,8 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
     Files that cannot be decoded give a single row with ``error`` set.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, RAW_SCHEMA)
+    spread = files.select("path", "content").repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInPandas(_decode_batches, RAW_SCHEMA)
 
 
 def _serial_to_timestamp(serial: F.Column, date1904: F.Column) -> F.Column:
@@ -168,7 +183,7 @@ def _serial_to_timestamp(serial: F.Column, date1904: F.Column) -> F.Column:
 
 
 def _integer_digits(c: F.Column) -> F.Column:
-    return c.cast("decimal(38,10)").cast("decimal(38,0)").cast("string")
+    return F.coalesce(c.try_cast("decimal(38,10)").cast("decimal(38,0)").cast("string"), c)
 
 
 def typed_lines(cells: DataFrame) -> DataFrame:
@@ -185,7 +200,7 @@ def typed_lines(cells: DataFrame) -> DataFrame:
         code("InvoiceNo"),
         code("StockCode"),
         F.col("Description"),
-        F.col("Quantity").try_cast("double").cast("int").alias("Quantity"),
+        F.col("Quantity").try_cast("double").try_cast("int").alias("Quantity"),
         date.alias("InvoiceDate"),
         F.col("UnitPrice").try_cast("double").alias("UnitPrice"),
         F.col("CustomerID").try_cast("double").alias("CustomerID"),
@@ -193,11 +208,6 @@ def typed_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Typed invoice lines (path, sheet_row, eight business columns) of every file."""
-    return typed_lines(workbook_cells(files))
-
-
-def undecodable_files(files: DataFrame) -> DataFrame:
+def undecodable_files(cells: DataFrame) -> DataFrame:
     """Files that could not be decoded, with the reason."""
-    return workbook_cells(files).where(F.col("error").isNotNull()).select("path", "error")
+    return cells.where(F.col("error").isNotNull()).select("path", "error")

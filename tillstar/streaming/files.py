@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.schemas import STAGING_SCHEMA
-from tillstar.session import materialize, scratch_path
+from tillstar.session import lasting_path, materialize
 from tillstar.sources import extracts, workbooks
 from tillstar.streaming.common import read_batches, run_to_completion, stream_table_file, write_batch
 
@@ -77,7 +77,7 @@ def stream_workbooks(stream: DataFrame, root: str) -> str:
 
 
 def stream_workbook_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-workbooks")
+    root = lasting_path(spark, "stream-workbooks", data_dir)
     source = stream_table_file(spark, data_dir, "workbooks.parquet", WORKBOOK_LISTING_SCHEMA)
     lines_t = stream_workbooks(source, root)
     return read_batches(spark, lines_t, LANDED_WORKBOOK_SCHEMA).drop("landed_at", "batch_id")
@@ -98,7 +98,7 @@ def stream_extracts(stream: DataFrame, root: str) -> str:
 
 
 def stream_extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-extracts")
+    root = lasting_path(spark, "stream-extracts", data_dir)
     source = stream_table_file(spark, data_dir, "extract_files.parquet", EXTRACT_LISTING_SCHEMA)
     staging_t = stream_extracts(source, root)
     return read_batches(spark, staging_t, STAGED_EXTRACT_SCHEMA).drop("batch_id")

@@ -7,7 +7,8 @@
   are appended; daily totals are their sum, so a late line lands on its own
   date and the result equals the batch computation.
 * late lines: a line is late when its invoice time is more than 48 hours
-  behind the newest invoice time among lines landed strictly before it.
+  behind the newest invoice time among lines landed strictly before it. A
+  landing that arrives after later ones has the lines landed since judged anew.
 * new products: per micro-batch partial (first seen, lines) per member; the
   product table is their min / sum, so a member keeps its first_seen.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from tillstar.functions.scalar import positive
 from tillstar.operators.cleaning import complete
 from tillstar.schemas import LANDED_COLUMNS, LANDED_LINE_SCHEMA
-from tillstar.session import materialize, scratch_path, shuffle_partitions
+from tillstar.session import lasting_path, materialize, shuffle_partitions
 from tillstar.sources.landed import read_landed_lines
 from tillstar.streaming.common import read_batches, run_to_completion, stream_table_file, write_batch
 
@@ -55,7 +56,7 @@ def stream_clean_lines(stream: DataFrame, root: str) -> tuple[str, str]:
 
 
 def stream_clean_lines_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-clean")
+    root = lasting_path(spark, "stream-clean", data_dir)
     clean_t, _ = stream_clean_lines(landed_stream(spark, data_dir), root)
     return read_batches(spark, clean_t, LANDED_LINE_SCHEMA).select(*LANDED_COLUMNS)
 
@@ -114,7 +115,7 @@ def stream_daily(stream: DataFrame, root: str) -> str:
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-daily")
+    root = lasting_path(spark, "stream-daily", data_dir)
     partial_t = stream_daily(landed_stream(spark, data_dir), root)
     return daily_totals(read_batches(spark, partial_t, _PARTIAL_SCHEMA)).select(
         "sales_date", "lines", "units", "revenue", "invoices"
@@ -168,32 +169,54 @@ def late_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     return late.select(*LANDED_COLUMNS, lag.alias("lag_hours"))
 
 
-def stream_late(stream: DataFrame, root: str) -> str:
-    """Decide lateness per micro-batch against every landing seen so far.
+def _write_seen(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.withColumn("landed_on", F.to_date("ingested_at")).write.mode("overwrite").partitionBy("landed_on").parquet(
+        f"{table}/batch_id={batch_id}"
+    )
+
+
+_JUDGED_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("since", T.DateType())])
+_LATE_SCHEMA = T.StructType(LANDED_LINE_SCHEMA.fields + [T.StructField("lag_hours", T.DoubleType()), T.StructField("batch", T.LongType())])
+
 
-    Lines are assumed to arrive in landing order (a line is never processed
-    before a line that landed earlier), which is what makes each decision final.
+def stream_late(stream: DataFrame, root: str) -> None:
+    """Judge each micro-batch's lines, and those landed since its earliest landing day, against every landing seen so far.
+
+    Batches may come in any order. When they come in landing order, only the days
+    of the new lines are read again.
     """
-    landing_t, late_t = f"{root}/landings", f"{root}/late_lines"
+    seen_t, landing_t, judged_t, late_t = (f"{root}/{t}" for t in ("seen_lines", "landings", "judged", "late_lines"))
     spark = stream.sparkSession
+    seen_schema = T.StructType(LANDED_LINE_SCHEMA.fields + [T.StructField("landed_on", T.DateType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.where(F.col("InvoiceDate").isNotNull()))
-        write_batch(
-            rows.groupBy("ingested_at").agg(F.max("InvoiceDate").alias("newest")), landing_t, batch_id
-        )
+        _write_seen(rows, seen_t, batch_id)
+        write_batch(rows.groupBy("ingested_at").agg(F.max("InvoiceDate").alias("newest")), landing_t, batch_id)
+        since = rows.agg(F.to_date(F.min("ingested_at")).alias("since"))
+        write_batch(since.select(F.lit(batch_id).cast("long").alias("batch"), "since"), judged_t, batch_id)
+        first = since.first()[0]
+        again = read_batches(spark, seen_t, seen_schema).where(F.col("landed_on") >= F.lit(first))
         landings = read_batches(spark, landing_t, _LANDING_SCHEMA)
-        write_batch(late_lines(rows, landings), late_t, batch_id)
+        write_batch(late_lines(again, landings).withColumn("batch", F.lit(batch_id).cast("long")), late_t, batch_id)
 
     run_to_completion(stream, process, f"{root}/_checkpoint")
-    return late_t
+
+
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """The late lines of a stream, each landing day as it was judged last."""
+    judged = read_batches(spark, f"{root}/judged", _JUDGED_SCHEMA)
+    later = Window.orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    until = judged.select("batch", F.min("since").over(later).alias("until"))  # a row for each micro-batch
+    late = read_batches(spark, f"{root}/late_lines", _LATE_SCHEMA).join(until, "batch")
+    in_force = F.col("until").isNull() | (F.to_date("ingested_at") < F.col("until"))
+    return late.where(in_force).select(*LANDED_COLUMNS, "lag_hours")
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-late")
-    late_t = stream_late(landed_stream(spark, data_dir), root)
-    schema = T.StructType(LANDED_LINE_SCHEMA.fields + [T.StructField("lag_hours", T.DoubleType())])
-    return read_batches(spark, late_t, schema).select(*LANDED_COLUMNS, "lag_hours")
+    root = lasting_path(spark, "stream-late", data_dir)
+    stream_late(landed_stream(spark, data_dir), root)
+    return quarantined(spark, root)
 
 
 def late_lines_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +264,6 @@ def stream_products(stream: DataFrame, root: str) -> str:
 
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream-products")
+    root = lasting_path(spark, "stream-products", data_dir)
     partial_t = stream_products(landed_stream(spark, data_dir), root)
     return merge_members(read_batches(spark, partial_t, _MEMBER_SCHEMA))
