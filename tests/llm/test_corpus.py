@@ -178,6 +178,22 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_different_groups_of_a_bucket_meet(spark):
+    """One group fills several blocks; with small ones beside it, every two groups must meet and no large one itself."""
+    group = {i: 0 if i < 50 else 1000 if i < 70 else i for i in range(80)}
+    rows = [(b, i, group[i]) for b in (1, 2) for i in group if b == 1 or i < 51]
+    dealt = near_duplicates._between_groups(spark.createDataFrame(rows, "bucket long, id long, component long"), 8).collect()
+    met = set()
+    for key in {(r["bucket"], r["low"], r["high"]) for r in dealt}:
+        own = [r for r in dealt if (r["bucket"], r["low"], r["high"]) == key]
+        low, high = ([r["id"] for r in own if r["part"] == p] for p in key[1:])
+        assert not any(i != j and group[i] == group[j] for i in low for j in high)
+        met |= {(key[0], *sorted((i, j))) for i in low for j in high if i != j}
+    want = {(b, i, j) for b, i, _ in rows for c, j, _ in rows if b == c and i < j and group[i] != group[j]}
+    assert met == want
+    assert max(sum(r["bucket"] == 2 and r["id"] == i for r in dealt) for i in range(50)) == 1
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     text, other = " ".join(words_of(60, 1)), " ".join(words_of(60, 2))
     rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (2, " "), (2, None), (3, ""), (4, text + " more"), (4, "apart")]
@@ -212,16 +228,36 @@ def test_mix_meets_targets(spark, odd):
         assert r["target"] <= 2 * r["source_size"] + 1e-6 and r["repeats"] <= 2
     assert abs(sum(target.values()) - 1.5 * total) < 1e-3
     assert all(abs(taken[s] - target[s]) <= 25 for s in target)
-    assert mixing.mix(mixing.sized(odd)).count() == len(ODD)
+    assert mixing.mix(mixing.sized(odd, quality_lines.LineField())).count() == len(ODD)
 
 
 def test_mix_uses_documents_without_or_with_repeated_ids(spark):
     rows = [(None if i % 2 else 7, f"text {i}", "s") for i in range(200)]
-    mixed = mixing.repeat_for_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mixed = mixing.repeat_for_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), quality_lines.LineField())
     texts = [r["text"] for r in mixed.collect()]
     assert set(texts) == {t for _, t, _ in rows} and len(texts) == 300
 
 
+def test_an_odd_weight_spreads_over_the_ranges(spark):
+    """Half of the documents have the least weight; their keys must not crowd one range."""
+    docs = spark.range(20000).selectExpr("1.0D + id % 7 w", "if(id % 2 = 0, 0.05D, 1.0D) weight", "id")
+    keyed = docs.selectExpr("-ln((pmod(xxhash64(id), 100000) + 0.5) / 100000) / weight key", "weight")
+    place = keyed.select("key", mixing._even_place(keyed).alias("place"))
+    assert max(r["count"] for r in place.selectExpr("floor(place * 100) range").groupBy("range").count().collect()) < 400
+    ordered = [r["place"] for r in place.orderBy("key").collect()]
+    assert ordered == sorted(ordered) and 0 <= ordered[0] and ordered[-1] <= 1
+
+
+def test_a_map_stored_twice_places_each_row_once(spark, scratch_dir):
+    docs = spark.range(200).selectExpr("id doc_id", "repeat('x', int(id)) text")
+    for _ in range(2):
+        placed = sharding.shard(docs, f"{scratch_dir}/twice", shards=4)
+        assert placed.count() == 200
+    before = {r["doc_id"]: r["shard"] for r in placed.collect()}
+    grown = {r["doc_id"]: r["shard"] for r in sharding.shard(docs, f"{scratch_dir}/twice", 2, shards=5).collect()}
+    assert len(grown) == 200 and {grown[i] for i in grown if grown[i] != before[i]} <= {0, 1, 2, 3, 4}
+
+
 def test_shards_are_even_and_growth_moves_little(spark, odd, scratch_dir):
     rows = sharding.shard(odd, f"{scratch_dir}/slots", shards=3).collect()
     for shard in {r["shard"] for r in rows}:
@@ -234,16 +270,33 @@ def test_shards_are_even_and_growth_moves_little(spark, odd, scratch_dir):
     assert moved < len(sizes) / 8
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("strangers", [1000, 1e-3])
+def test_vector_links_equal_brute_force(spark, monkeypatch, strangers):
+    monkeypatch.setattr(lattice, "STRANGERS", strangers)  # fewer strangers: a cell is two or more lattice points
+    assert (lattice.points_for(205) > 1) == (strangers < 1)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(20, 64))
     vectors = np.repeat(base, 10, axis=0) + 0.15 * rng.normal(size=(200, 64))
     vectors[7] = vectors[3]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(200, None), (201, [0.0] * 64), (202, [float("nan")] * 64), (203, [1.0, None])]
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = ((unit @ unit.T) >= 0.95).sum(axis=1) - 1
-    got = {r["vec_id"]: r["n_links"] for r in lattice.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
-    assert got == {**dict(enumerate(links.tolist())), 200: 0, 201: 0, 202: 0, 203: 0}
+    vectors[11] *= 1e200  # squares of its parts overflow
+    ids = [None if i == 25 else 30 if i == 37 else i for i in range(200)]  # one missing, one used twice
+    rows = [(i, v.tolist()) for i, v in zip(ids, vectors)] + [(200, None), (201, [0.0] * 64), (202, [float("nan")] * 64), (203, [1.0, None])]
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit.T) >= 0.95
+    group = np.arange(200)
+    for _ in range(200):
+        group = np.where(near, group, 200).min(axis=1)
+    name = {g: min(i for i, own in zip(ids, group) if own == g and i is not None) for g in set(group.tolist())}
+    want = sorted((str(i), int(near[k].sum()) - 1, name[group[k]], i == name[group[k]]) for k, i in enumerate(ids))
+    want += [(str(i), 0, i, True) for i in range(200, 204)]
+    got = lattice.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
+
+
+def test_unrelated_vectors_seldom_meet_however_many_there_are():
+    found = [lattice.tables_for(p) * lattice.UNRELATED**p * n for n in (10**4, 10**6, 10**9, 10**12) for p in [lattice.points_for(n)]]
+    assert max(found) <= lattice.STRANGERS and lattice.tables_for(1) == 8
 
 
 def test_components_of_a_chain(spark):
@@ -297,3 +350,41 @@ def test_payloads_are_read_without_their_codings():
     assert text(b"Content-Encoding: deflate", zlib.compress(page)) == text(b"Content-Encoding: deflate", zlib.compress(page)[2:-4]) == plain
     assert text(b"Content-Encoding: br", pa.compress(page, "brotli", asbytes=True)) == plain
     assert text(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page) == plain  # stored decoded
+
+
+def test_character_sets_and_line_ends_of_careless_servers():
+    def text(headers, body):
+        return warc_derivatives.derive("<urn:1>", None, None, None, b"HTTP/1.1 200 OK" + headers + body)[1][8].decode()
+
+    accented = "<p>Hé there".encode("cp1252")
+    for name in (b"undefined", b"idna", b"base64", b"no-such", b""):
+        assert text(b"\r\nContent-Type: text/html; charset=" + name + b"\r\n\r\n", "<p>Hé there".encode()) == "Hé there"
+    assert text(b"\nServer: x\nContent-Type: text/html; charset=windows-1252\n\n", accented) == "Hé there"
+    for meta in (b"<meta charset=windows-1252>", b"<META http-equiv=Content-Type content='text/html; charset=windows-1252'>"):
+        assert text(b"\r\n\r\n", b"<head>" + meta + b"</head>" + accented) == "Hé there"
+    assert text(b"\r\n\r\n", "\ufeff<p>Hé there".encode("utf-16-le")) == "Hé there"
+    assert text(b"", b"") == ""
+
+
+def test_pipeline_keeps_clean_documents_and_packs_them(spark, scratch_dir):
+    """Made-up documents with copies, insults and shouting; then no documents at all."""
+    import corpus_pipeline
+
+    rows, labels = [], []
+    for i in range(240):
+        lines = [" ".join(words_of(12, 10 * i + k)) for k in range(6)]
+        if i % 6 == 0:
+            lines[2] += " grubface snotwit grubface"
+        if i % 6 == 1:
+            lines = [" ".join(w.upper() + "!!" for w in line.split()) for line in lines]
+        rows.append((i, "\n".join(lines), "en", f"s{i % 3}", 0))
+        labels.append((i, int(i % 6 != 1), int(i % 6 == 0)))
+    rows += [(1000 + i, *rows[i][1:]) for i in range(2, 240, 6)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, own in (("some", rows), ("none", [])):
+        folder = f"{scratch_dir}/corpus-{name}"
+        spark.createDataFrame(own, columns).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        packed = {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()}
+        clean = {i for i in range(240) if i % 6 > 1}
+        assert packed <= clean and len(packed) > 0.9 * len(clean) if own else not packed

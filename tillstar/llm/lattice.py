@@ -11,6 +11,7 @@ crowded cell is cut into blocks that are compared two at a time.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,9 +23,14 @@ from tillstar.llm.common import connected_components, in_block_pairs, runs
 from tillstar.session import materialize, shuffle_partitions
 
 COSINE = 0.95
-TABLES = 8
-#: Lattice cells per unit length; 8 tables then miss a pair at the threshold about once in 5,000 times.
+#: Lattice cells per unit length.
 SCALE = 5.0
+#: At this scale, the chances that two vectors share a lattice point in one table: at the threshold, and unrelated ones.
+ALIKE, UNRELATED = 0.656, 0.0014
+#: Pairs at the threshold may be missed once in so many times.
+MISSED = 5000
+#: Unrelated vectors that a vector may meet before cells are made finer.
+STRANGERS = 1000
 #: Vectors of one cell that a task holds on either side of a comparison.
 BLOCK = 1024
 
@@ -52,25 +58,51 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], whole, half)
 
 
-def cells(vectors: np.ndarray) -> np.ndarray:
-    """Two cell keys per table for each vector: its own cell and the likeliest neighbour."""
+def tables_for(points: int) -> int:
+    """Tables that find almost every pair at the threshold when a cell is ``points`` lattice points together."""
+    return math.ceil(math.log(MISSED) / -math.log(1 - ALIKE**points))
+
+
+def points_for(vectors: int) -> int:
+    """Lattice points that make a cell, so that crowds of unrelated vectors do not grow with their number."""
+    points = 1
+    while tables_for(points) * UNRELATED**points * vectors > STRANGERS:
+        points += 1
+    return points
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; scaled by their largest part first, so that no square overflows."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _mixed(key: np.ndarray, value: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        key = (key ^ value) * np.uint64(0x9E3779B97F4A7C15)
+    return key ^ (key >> np.uint64(31))
+
+
+def cells(vectors: np.ndarray, points: int = 1) -> np.ndarray:
+    """Cell keys of each vector, table by table: every choice of its own or the likeliest neighbouring lattice points."""
     size = vectors.shape[1]
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    units = directions(vectors)
     rng = np.random.default_rng(size)
     keys = []
-    for table in range(TABLES):
-        axes = rng.normal(size=(size, 8))
-        if size >= 8:
-            axes = np.linalg.qr(axes)[0] * np.sqrt(size / 64)
-        x = units @ axes * SCALE
-        home = nearest_e8(x)
-        leaning = home + STEPS[((x - home) @ STEPS.T).argmax(axis=1)]
-        for point in (home, leaning):
-            key = np.full(len(x), size * TABLES + table, np.uint64)
-            with np.errstate(over="ignore"):
-                for column in (2 * point).astype(np.int64).astype(np.uint64).T:
-                    key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(31)
+    for table in range(tables_for(points)):
+        found = []
+        for _ in range(points):
+            axes = rng.normal(size=(size, 8))
+            if size >= 8:
+                axes = np.linalg.qr(axes)[0] * np.sqrt(size / 64)
+            x = units @ axes * SCALE
+            home = nearest_e8(x)
+            leaning = home + STEPS[((x - home) @ STEPS.T).argmax(axis=1)]
+            found.append([(2 * point).astype(np.int64).astype(np.uint64).T for point in (home, leaning)])
+        for chosen in itertools.product(*found):
+            key = np.full(len(units), size << 16 | table, np.uint64)
+            for column in itertools.chain(*chosen):
+                key = _mixed(key, column)
             keys.append(key.view(np.int64))
     return np.stack(keys, axis=1)
 
@@ -79,7 +111,7 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(v, float) for v in column.to_pylist()]
 
 
-def _hash(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(batches: Iterable[pa.RecordBatch], points: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = _lists(batch.column("embedding"))
         keys: list = [None] * len(vectors)
@@ -87,14 +119,14 @@ def _hash(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, v in enumerate(vectors):
             by_size.setdefault(len(v), []).append(i)
         for rows in by_size.values():
-            for i, k in zip(rows, cells(np.stack([vectors[i] for i in rows]))):
+            for i, k in zip(rows, cells(np.stack([vectors[i] for i in rows]), points)):
                 keys[i] = k
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(keys, pa.list_(pa.int64()))], [*batch.schema.names, "cells"]
         )
 
 
-def _linked(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int) -> np.ndarray:
+def _linked(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int, width: int) -> np.ndarray:
     """Which rows of ``a`` and ``b`` are similar enough and meet in this cell first."""
     link = a["unit"] @ b["unit"].T >= COSINE
     if not link.any():
@@ -102,12 +134,12 @@ def _linked(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int) -> np
     i, j = np.nonzero(link)
     x, y = a["cells"][i], b["cells"][j]
     met, undecided = np.zeros(len(i), bool), np.ones(len(i), bool)
-    for table in range(TABLES):
-        own, other = x[:, 2 * table : 2 * table + 2], y[:, 2 * table : 2 * table + 2]
+    for start in range(0, x.shape[1], width):
+        own, other = x[:, start : start + width], y[:, start : start + width]
         here = bool((own[0] == cell).any())
-        for k in range(2):
-            common = (own[:, k] == other[:, 0]) | (own[:, k] == other[:, 1])
-            # within this table, the smaller of two common cells counts
+        for k in range(width):
+            common = (own[:, k, None] == other).any(axis=1)
+            # within this table, the smallest common cell counts
             met |= undecided & common & ((own[:, k] < cell) if here else True)
         if here:
             break
@@ -115,11 +147,11 @@ def _linked(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int) -> np
     return link
 
 
-def _compare(cell: int, low: int, high: int, group: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _compare(cell: int, low: int, high: int, group: dict[str, np.ndarray], width: int) -> pa.RecordBatch:
     first, second = (np.flatnonzero(group["part"] == p) for p in (low, high))
     a = {k: v[first] for k, v in group.items()}
     b = {k: v[second] for k, v in group.items()} if low != high else a
-    link = _linked(a, b, cell)
+    link = _linked(a, b, cell, width)
     if low == high:
         np.fill_diagonal(link, False)
     ids, links = [a["id"]], [link @ b["copies"]]
@@ -143,17 +175,16 @@ def _compare(cell: int, low: int, high: int, group: dict[str, np.ndarray]) -> pa
     )
 
 
-def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of each (cell, low, high), whose rows follow one another."""
+def _compare_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Compare the vectors of each (cell, low, high), whose rows follow one another; a table has ``width`` cells a vector."""
     for key, rows in runs(batches, ("cell", "low", "high")):
         vectors = _lists(rows.column("embedding"))
         if len(vectors) < 2 or len({len(v) for v in vectors}) > 1:
             continue
-        units = np.stack(vectors)
         group = {k: rows.column(k).to_numpy() for k in ("id", "copies", "part")}
         group["cells"] = np.array(rows.column("cells").to_pylist())
-        group["unit"] = units / np.linalg.norm(units, axis=1, keepdims=True)
-        yield _compare(*key, group)
+        group["unit"] = directions(np.stack(vectors))
+        yield _compare(*key, group, width)
 
 
 def near_vector_groups(vectors: DataFrame) -> DataFrame:
@@ -161,34 +192,41 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
 
     ``n_links`` counts the other rows whose cosine is at least ``COSINE``, copies
     included. Null and zero vectors, and those with null or non-finite parts,
-    have no links. Vectors of different length never link.
+    have no links. Vectors of different length never link. Rows that share a
+    ``vec_id`` or lack one are compared like all others; an id that is missing
+    names no group, unless nothing else could.
     """
+    points = points_for(vectors.count())
     vectors = vectors.select("vec_id", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    distinct = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    distinct = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("name"), F.count(F.lit(1)).alias("copies"))
     kind = vectors.schema["embedding"].dataType.simpleString()
-    hashed = materialize(distinct.mapInArrow(_hash, f"embedding {kind}, id long, copies long, cells array<long>"))
+    hashed = distinct.mapInArrow(lambda rows: _hash(rows, points), f"embedding {kind}, name long, copies long, cells array<long>")
+    hashed = materialize(hashed.withColumn("id", F.monotonically_increasing_id()))
     entered = hashed.select(F.explode(F.array_distinct("cells")).alias("cell"), "id")
-    rows = in_block_pairs(entered, "cell", BLOCK).join(hashed, "id")
+    rows = in_block_pairs(entered, "cell", BLOCK).join(hashed.drop("name"), "id")
     width = shuffle_partitions(vectors.sparkSession)
     found = materialize(
         rows.repartition(width, "cell", "low", "high")
         .sortWithinPartitions("cell", "low", "high")
-        .mapInArrow(_compare_runs, "id long, n_links long, root long")
+        .mapInArrow(lambda rows: _compare_runs(rows, 2**points), "id long, n_links long, root long")
     )
     links = found.groupBy("id").agg(F.sum("n_links").alias("n"))
     groups = connected_components(found, "id", "root")
+    placed = (
+        hashed.drop("cells").join(links, "id", "left").join(groups, "id", "left")
+        .select("embedding", "name", "copies", "n", F.coalesce("component", "id").alias("component"))
+    )
+    named = placed.groupBy("component").agg(F.min("name").alias("component_id"))
     return (
-        vectors.join(distinct, "embedding", "left")
-        .join(links, "id", "left")
-        .join(groups, "id", "left")
+        vectors.join(placed.join(named, "component"), "embedding", "left")
         .select(
             "vec_id",
             (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-            F.coalesce("component", "id", "vec_id").alias("component_id"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
         )
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.common import numbered
+from tillstar.llm.quality_lines import LineField, fit_field, judge
 from tillstar.session import materialize
 
 #: Weights of the sources in code-point order, repeating.
@@ -25,20 +26,22 @@ SHARE = 1.5
 MOST_EPOCHS = 2
 #: Key ranges that a source is cut into, so that no task sorts a whole source.
 KEY_RANGES = 4096
+#: Weight of documents with less content than that, so that none is impossible.
+LEAST_WEIGHT = 0.05
 
-BLANKS = " \t\n\x0b\f\r"
 
+def _even_place(keyed: DataFrame) -> Column:
+    """Where a key lies among all keys, from 0 to 1, by the exponential laws that the keys were drawn from.
 
-def word_count(text: Column) -> Column:
-    """Number of runs without ASCII white space; 0 for a null text."""
-    trimmed = F.btrim(text, F.lit(BLANKS))
-    return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
-
-
-def quality_weight(text: Column) -> Column:
-    """Share of a text's characters that are not symbols or digits, at least 0.05."""
-    plain = F.length(F.translate(text, "#*$%&|<>!0123456789", ""))
-    return F.coalesce(F.greatest(plain / F.greatest(F.length(text), F.lit(1)), F.lit(0.05)), F.lit(0.05))
+    Weights are grouped, by quarters of a power of two, and each group is one law.
+    """
+    group = F.round(4 * F.log2("weight"))
+    laws = keyed.groupBy(group.alias("group")).agg(F.avg("weight"), F.count(F.lit(1))).orderBy("group").collect()
+    total = sum(n for *_, n in laws)
+    place = F.lit(0.0)
+    for _, weight, n in laws:
+        place += F.lit(n / total) * (1 - F.exp(-F.lit(weight) * F.col("key")))
+    return place
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -83,11 +86,8 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     # the hash passes over nulls, so a row number only counts where there is no id
     unnamed = F.when(F.col("doc_id").isNull(), F.col("__row"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", unnamed), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = (
-        docs.withColumn("key", -F.log(uniform) / F.col("weight"))
-        # an even spread of the keys over ranges, in key order
-        .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
-    )
+    keyed = docs.withColumn("key", -F.log(uniform) / F.col("weight"))
+    keyed = keyed.withColumn("range", F.floor(_even_place(keyed) * KEY_RANGES))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("in_range"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(
@@ -107,20 +107,27 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size, weight) of documents, with their ``__row`` if they are numbered."""
+def sized(docs: DataFrame, field: LineField) -> DataFrame:
+    """(doc_id, source, size, weight) of documents, with their ``__row`` if they are numbered.
+
+    A document weighs as much as the share of its words that ``field`` finds in
+    lines of content. A text without words, null ones too, has size 0 and the least weight.
+    """
     number = [c for c in docs.columns if c == "__row"]
-    return docs.select(*number, "doc_id", "source", word_count(F.col("text")).alias("size"), quality_weight(F.col("text")).alias("weight"))
+    judged = docs.select(*number, "doc_id", "source", judge(field, F.col("text")).alias("q"))
+    weight = F.greatest("q.content_share", F.lit(LEAST_WEIGHT))
+    return judged.select(*number, "doc_id", "source", F.col("q.n_words").cast("long").alias("size"), weight.alias("weight"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    mixed = mix(sized(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    mixed = mix(sized(docs, fit_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "repeats", "source")
 
 
-def repeat_for_mix(docs: DataFrame) -> DataFrame:
+def repeat_for_mix(docs: DataFrame, field: LineField) -> DataFrame:
     """``docs`` with each row as often as the mix uses it; columns unchanged."""
     rows = numbered(docs)
-    used = mix(sized(rows)).where("repeats > 0").select("__row", F.col("repeats").alias("__repeats"))
+    used = mix(sized(rows, field)).where("repeats > 0").select("__row", F.col("repeats").alias("__repeats"))
     return rows.join(used, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__repeats"))).select(*docs.columns)

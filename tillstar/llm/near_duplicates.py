@@ -16,10 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import connected_components, hash_words, in_block_pairs, numbered, runs, text_batches
+from tillstar.llm.common import connected_components, hash_words, numbered, runs, text_batches
 from tillstar.session import materialize, shuffle_partitions
 
 WORDS_PER_SHINGLE = 5
@@ -185,6 +185,41 @@ def _open_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     return groups, materialize(placed.join(split.where("low < high").select("bucket"), "bucket"))
 
 
+def _between_groups(members: DataFrame, block: int) -> DataFrame:
+    """Rows of (bucket, id, component) dealt so that any two groups of a bucket meet in its pairs of blocks.
+
+    A group of at least ``block`` rows has blocks to itself, which are never
+    compared with each other; smaller groups share blocks. A row is given once for
+    every pair that its block, named in ``part``, belongs to.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.withColumn("owner", F.when(F.col("size") >= block, F.col("component")))
+    before = Window.partitionBy("bucket").orderBy(F.asc_nulls_first("owner")).rowsBetween(Window.unboundedPreceding, -1)
+    owners = (
+        sizes.groupBy("bucket", "owner")
+        .agg(F.ceil(F.sum("size") / block).alias("blocks"))
+        .withColumn("start", F.coalesce(F.sum("blocks").over(before), F.lit(0)))
+    )
+    parts = owners.select("bucket", "owner", F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1)).alias("part"))
+    other = parts.select("bucket", F.col("owner").alias("owner_2"), F.col("part").alias("part_2"))
+    strangers = ~F.col("owner").eqNullSafe(F.col("owner_2")) | F.col("owner").isNull()
+    pairs = (
+        parts.join(other, "bucket").where(strangers & (F.col("part") <= F.col("part_2")))
+        .select("bucket", F.col("part").alias("low"), F.col("part_2").alias("high"))
+        .withColumn("part", F.explode(F.array_distinct(F.array("low", "high"))))
+    )
+    owned = sizes.join(
+        owners.withColumnRenamed("bucket", "in_bucket").withColumnRenamed("owner", "in_owner"),
+        (F.col("bucket") == F.col("in_bucket")) & F.col("owner").eqNullSafe(F.col("in_owner")),
+    ).select("bucket", "component", "start", "blocks")
+    return (
+        members.join(owned, ["bucket", "component"])
+        .withColumn("part", F.col("start") + F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .join(pairs, ["bucket", "part"])
+        .select("bucket", "id", "component", "low", "high", "part")
+    )
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """(__row, doc_id, n_shingles, component_id, kept) for stored rows (__row, doc_id, text)."""
     docs = rows.select(F.col("__row").alias("id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -205,7 +240,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     sets = materialize(docs.join(wanted, "id", "left_semi").mapInArrow(_list_shingles, "id long, shingles array<long>"))
     groups, members = _open_members(members, materialize(_confirmed(_with_first(members), sets)))
     joining = (
-        in_block_pairs(members, "bucket", BLOCK)
+        _between_groups(members, BLOCK)
         .join(sets, "id")
         .select("bucket", "low", "high", "part", "component", "shingles")
         .repartition(shuffle_partitions(docs.sparkSession), "bucket", "low", "high")

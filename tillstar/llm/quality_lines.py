@@ -32,6 +32,8 @@ BLANKS = b" \t\n\x0b\x0c\r"
 CONTINUED = bytes(range(128, 192))
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+#: Features of a line.
+FEATURES = 9
 JUDGED = f"{MEASURES}, content_share double"
 
 
@@ -91,7 +93,7 @@ def describe(text: bytes, words: list[bytes], repeated: np.ndarray) -> tuple[tup
         sizes.append(n)
         at += n
     measures = (len(words), len(text.translate(None, BLANKS + CONTINUED)), _count(text, SYMBOLS), duplicates, int(repeated.sum()))
-    return measures, np.array(features).reshape(len(sizes), -1), np.array(sizes, int)
+    return measures, np.array(features, float).reshape(-1, FEATURES), np.array(sizes, int)
 
 
 def described(texts: list[bytes]) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
@@ -196,9 +198,8 @@ def fit_field(docs: DataFrame, labels: DataFrame) -> LineField:
         docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(marks), "doc_id")
         .select("text", "quality").mapInPandas(read, "quality int, lines array<double>").collect()
     )
-    width = describe(b"a", [b"a"], np.zeros(1, bool))[1].shape[1]
     rows = [r for r in rows if r["lines"]]
-    return LineField().fit([np.array(r["lines"]).reshape(-1, width) for r in rows], [r["quality"] for r in rows])
+    return LineField().fit([np.array(r["lines"]).reshape(-1, FEATURES) for r in rows], [r["quality"] for r in rows])
 
 
 def judge(field: LineField, text: Column) -> Column:

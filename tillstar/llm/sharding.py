@@ -58,14 +58,15 @@ def balance(slot_bytes: dict[int, int], shards: int, now: dict[int, int] | None
 
 def read_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
     """One version of a stored map."""
-    rows = spark.read.parquet(path).where(F.col("version") == version).collect()
+    rows = spark.read.parquet(f"{path}/version={version}").collect()
     return {r["virtual_slot"]: r["shard"] for r in rows}
 
 
 def store_map(slots: DataFrame, path: str, version: int, shards: int = SHARDS) -> DataFrame:
     """Write the next version of a slot map for records in slots and return it.
 
-    Version 1 starts afresh; a later one edits the version before it. The map has
+    Version 1 starts afresh; a later one edits the version before it. A version
+    that is stored already, as by a job that is run again, is replaced. The map has
     a row for each slot, empty ones included: version, virtual_slot, shard, and
     how many records of the shard come before the slot's.
     """
@@ -77,11 +78,11 @@ def store_map(slots: DataFrame, path: str, version: int, shards: int = SHARDS) -
     rows, before = [], [0] * shards
     for slot in range(SLOTS):
         shard = placed[slot]
-        rows.append((version, slot, shard, before[shard]))
+        rows.append((slot, shard, before[shard]))
         before[shard] += records.get(slot, 0)
-    columns = "version int, virtual_slot int, shard int, records_before long"
-    spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == version)
+    stored, columns = f"{path}/version={version}", "virtual_slot int, shard int, records_before long"
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("overwrite").parquet(stored)
+    return spark.read.schema(columns).parquet(stored).withColumn("version", F.lit(version))
 
 
 def shard(docs: DataFrame, map_path: str, version: int = 1, shards: int = SHARDS) -> DataFrame:

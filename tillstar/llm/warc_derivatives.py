@@ -101,8 +101,9 @@ def read_page(page: str) -> tuple[str, list[str]]:
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, header fields in order, and payload of an HTTP response."""
-    head, _, payload = block.partition(b"\r\n\r\n")
-    status, *fields = head.decode("latin-1").split("\r\n")
+    end = re.search(rb"\r?\n\r?\n", block)  # some servers end lines with LF alone
+    head, payload = (block[: end.start()], block[end.end() :]) if end else (block, b"")
+    status, *fields = re.split("\r?\n", head.decode("latin-1"))
     named = (f.partition(":") for f in fields if ":" in f)
     return status, [(k.strip(), v.strip()) for k, _, v in named], payload
 
@@ -171,16 +172,26 @@ def undo(body: bytes, codings: list[str]) -> bytes:
     return body
 
 
-def _charset(fields: list[tuple[str, str]]) -> str:
+#: The character set that a page names itself, and how much of the page may come before it.
+NAMED_CHARSET = re.compile(rb"""<meta\b[^>]*?\bcharset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
+CHARSET_WITHIN = 1024
+#: Marks at the start of a text that settle its character set.
+BYTE_ORDER_MARKS = {b"\xef\xbb\xbf": "utf-8-sig", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
+
+
+def decode_page(page: bytes, fields: list[tuple[str, str]]) -> str:
+    """A page's text by its byte-order mark, its headers or its own meta element; else, or if that is no charset, UTF-8."""
+    names = [name for mark, name in BYTE_ORDER_MARKS.items() if page.startswith(mark)]
     for name, value in fields:
         if name.lower() == "content-type" and "charset=" in value.lower():
-            found = value.lower().split("charset=")[1].split(";")[0].strip(" \"'")
-            try:
-                "".encode(found)
-                return found
-            except LookupError:
-                break
-    return "utf-8"
+            names.append(value.lower().split("charset=")[1].split(";")[0].strip(" \"'"))
+    names += [found.decode() for found in NAMED_CHARSET.findall(page[:CHARSET_WITHIN])]
+    for name in names:
+        try:
+            return page.decode(name, "replace")
+        except (LookupError, ValueError):  # unknown, no charset of texts, or one that cannot replace
+            continue
+    return page.decode("utf-8", "replace")
 
 
 def write_record(headers: dict[str, str | None], content: bytes) -> bytes:
@@ -195,7 +206,7 @@ def derive(source: str, uri: str | None, date: str | None, source_digest: str |
     payload = undo(payload, _codings(fields, "transfer-encoding"))
     own = source_digest or digest(payload)
     page = undo(payload, _codings(fields, "content-encoding"))
-    text, links = read_page(page.decode(_charset(fields), "replace"))
+    text, links = read_page(decode_page(page, fields))
     conversion_id, metadata_id = record_id(source, "conversion"), record_id(source, "metadata")
     described = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in fields)]
     described += [("outlink", link) for link in links] + [("conversion", conversion_id)]
