@@ -3,7 +3,7 @@
 Toxic and low-quality documents go, one document of each near-duplicate group
 stays, sources are mixed to their target weights, and the result is packed
 into sequences. Each stage's result is written as Parquet and read again as
-the next stage's documents, so a stopped run can resume at a stage.
+the next stage's documents. An empty table passes every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.repeat_for_mix(docs)
+    # judged as in the corpus, where there are poor documents to learn from
+    corpus, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return mixing.repeat_for_mix(docs, quality_lines.fit_field(corpus, labels))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
