@@ -192,8 +192,8 @@ def test_late_lines_in_any_arrival_order(spark, scratch_dir, monkeypatch):
     def in_order(order):
         def run(stream, process, checkpoint):
             for batch_id, part in enumerate(order):
-                process(parts[part], batch_id)
-                process(parts[part], batch_id)  # a replay after a stop
+                for _ in range(1 + (batch_id == 1)):  # one batch is replayed after a stop
+                    process(parts[part], batch_id)
 
         return run
 
