@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,13 +174,16 @@ def dashboard_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_segments(filtered(spark, data_dir), ["quantity", "unit_price", "total_price"])
 
 
-def segmentation_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart data of the segmentation: unit price, quantity and cluster per row."""
-    rows = filtered(spark, data_dir)
+def _segmented(rows: DataFrame) -> DataFrame:
     seg = kmeans_segments(rows, ["quantity", "unit_price", "total_price"])
     return rows.join(seg, "sales_id").select("sales_id", "unit_price", "quantity", "cluster")
 
 
+def segmentation_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data of the segmentation: unit price, quantity and cluster per row."""
+    return _segmented(filtered(spark, data_dir))
+
+
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(filtered(spark, data_dir))
 
@@ -194,8 +198,7 @@ def fit_linear_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(slope, intercept, n)], "slope double, intercept double, train_rows bigint")
 
 
-def _linear_scored(spark: SparkSession, data_dir: str):
-    split = _split_rows(spark, data_dir)
+def _linear_scored(split: DataFrame):
     slope, intercept, n = fit_linear(split.where(~F.col("is_test")), "total_price", "quantity")
     test = split.where(F.col("is_test")).select(
         "sales_id",
@@ -206,13 +209,13 @@ def _linear_scored(spark: SparkSession, data_dir: str):
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, *_ = _linear_scored(spark, data_dir)
+    scored, *_ = _linear_scored(_split_rows(spark, data_dir))
     return scored.select("sales_id", "total_price", "actual", "predicted")
 
 
 def dashboard_sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope, intercept, split sizes, MAE, R², explained share and the formula text."""
-    scored, slope, intercept, n = _linear_scored(spark, data_dir)
+    scored, slope, intercept, n = _linear_scored(_split_rows(spark, data_dir))
     scores = regression_scores(scored)
     return scores.select(
         F.lit(slope).alias("slope"),
@@ -226,6 +229,68 @@ def dashboard_sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SelectionPage:
+    """The dashboard for the analysis rows that a user picked."""
+
+    rows: DataFrame
+
+    def figures(self) -> DataFrame:
+        """(section, rank, name, value): key figures, both top tens and the quantity model.
+
+        Key figures are 0 without rows. The model is left out if fewer than two rows are there to learn from.
+        """
+
+        def listed(section: str, row: DataFrame, names: Sequence[str]) -> DataFrame:
+            cells = [F.struct(F.lit(i).alias("rank"), F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for i, n in enumerate(names, 1)]
+            return row.select(F.inline(F.array(*cells))).select(F.lit(section).alias("section"), "rank", "name", "value")
+
+        def ranked(section: str, key: str) -> DataFrame:
+            top = reports.top_by_quantity(self.rows, key)
+            return top.select(F.lit(section).alias("section"), "rank", F.col(key).alias("name"), F.col("quantity").cast("double").alias("value"))
+
+        page = listed("kpi", reports.sales_kpis(self.rows), ("total_sales", "total_orders", "total_customers", "avg_order_value"))
+        page = page.union(ranked("product", "product_description")).union(ranked("country", "country"))
+        split = _split(self.rows)
+        if split.where(~F.col("is_test")).limit(2).count() < 2:
+            return page
+        scored, slope, intercept, _ = _linear_scored(split)
+        model = regression_scores(scored).withColumns({"slope": F.lit(slope), "intercept": F.lit(intercept)})
+        return page.union(listed("prediction", model, ("slope", "intercept", "mae", "r2")))
+
+    def segments(self) -> DataFrame:
+        """Unit price, quantity and segment of each picked row, segmented among these rows alone."""
+        return _segmented(self.rows)
+
+
+def page_for_selection(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = (),
+    countries: Sequence[str] = (),
+    date_range: tuple[dt.date | None, dt.date | None] | None = None,
+) -> SelectionPage:
+    """The page for the given years, countries and dates; an empty list selects all.
+
+    A date range with only one end is an error.
+    """
+    return SelectionPage(filtered(spark, data_dir, years, countries, date_range))
+
+
+#: A year-on-year look at the two Iberian markets.
+IBERIA = {"years": (2023, 2025), "countries": ("Portugal", "Spain"), "date_range": (dt.date(2023, 12, 11), dt.date(2025, 6, 30))}
+
+
+def dashboard_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page's figures for Portugal and Spain in 2023 and 2025."""
+    return page_for_selection(spark, data_dir, **IBERIA).figures()
+
+
+def segments_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page's segmentation chart for the same selection."""
+    return page_for_selection(spark, data_dir, **IBERIA).segments()
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_by_quantity(filtered(spark, data_dir), "product_description")
 
