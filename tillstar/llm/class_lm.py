@@ -1,23 +1,24 @@
 """A class-based n-gram model: exchange clustering, class transitions, word emissions.
 
-A text's probability is the product, over its words, of the chance that the
-word's class follows the class before it and the chance of the word within its
-class. Frequent words are clustered one by one; the others are clustered by
-how they end, so every word of any corpus has a class. The exchange moves one
-word at a time to the class that most raises the likelihood of the training
-text. Each class keeps the share of its words seen once for words never seen;
-such a word also pays for its spelling, letter by letter.
+A word's probability is the chance of its class after the classes of the two
+words before it, times the chance of the word within its class. Frequent words
+are clustered one by one by the exchange algorithm, which moves one word at a
+time to the class that most raises the likelihood of the training text. All
+other words take part in it in groups, by how they end. Then each of them moves
+by itself to the class that makes its own occurrences likeliest, for a few
+rounds. Words seen once tell how likely a new word is after two classes; a new
+word also pays for its spelling, letter by letter.
 
 Texts are read once, into blocks of word numbers with a list of the block's
-distinct words. Counts of all words meet in ordinary aggregations and joins on
-these short lists.
+distinct words. For each word, Spark gathers the pairs of classes it follows, so
+the rounds pass over the vocabulary and not over the texts.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.common import text_batches
-from tillstar.session import materialize
+from tillstar.session import scratch_path
 
 CLASSES = 48
 #: Words with at least this share of the training text are clustered by themselves: 5,000 at most.
@@ -34,12 +35,20 @@ OWN_CLASS_SHARE = 2e-4
 #: Groups of all other words, by a hash of their last letters.
 ENDINGS = 512
 EXCHANGES = 4
+#: Rounds in which each word outside the exchange may move.
+MOVES = 2
+#: How much likelier (natural logarithm) a class must make a word's occurrences for the word to leave its ending's class.
+STAY = 3.0
+#: Two classes before a word, as one number.
+PAIRS = CLASSES * CLASSES
+#: Letters told apart in spelling, the most common ones; all others count as one.
+LETTERS = 48
 #: Text that shares one list of distinct words.
 BLOCK_BYTES = 10 << 20
 #: Closes every text; no word can be blank.
 END = b" "
 
-BLOCKS = "docs array<long>, held_out array<boolean>, lengths array<int>, codes binary, words array<binary>, counts array<int>"
+BLOCKS = "docs array<long>, held_out array<boolean>, lengths array<int>, codes binary, words array<binary>, counts array<int>, learnt long"
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -60,8 +69,8 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             codes = np.concatenate(coded)
             learnt = np.repeat(~np.array(held), [len(c) for c in coded])
             counts = np.bincount(codes[learnt], minlength=len(numbers))
-            row = [ids, held, [len(c) for c in coded], pack_codes(codes), list(numbers), counts.astype(np.int32)]
-            kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()))
+            row = [ids, held, [len(c) for c in coded], pack_codes(codes), list(numbers), counts.astype(np.int32), int(learnt.sum())]
+            kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], [c.split()[0] for c in BLOCKS.split(", ")])
 
         def fresh() -> defaultdict:
@@ -172,6 +181,191 @@ def units_of(words: list[bytes], units: dict[bytes, int]) -> np.ndarray:
     return np.array([units[w] if w in units else ending_group(w) for w in words], np.int64)
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df``, written as a table and read again: lists of words take far less room there than in a checkpoint."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def pairs_before(kinds: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """The classes of the two words before each word; texts follow one another and each starts after ends."""
+    before = np.concatenate([[end], kinds[:-1]])
+    earlier = np.concatenate([[end], before[:-1]])
+    earlier[np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(int)] = end
+    return earlier * CLASSES + before
+
+
+def _vocabulary(blocks: DataFrame, units: dict[bytes, int], classes: np.ndarray) -> DataFrame:
+    """(word, n, pairs, times): each training word, its count, and how often it follows which two classes."""
+    shared = blocks.sparkSession.sparkContext.broadcast((units, classes))
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = shared.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, lengths = unpack_codes(row["codes"], sum(row["lengths"])), np.array(row["lengths"])
+                kinds = classes[units_of(row["words"], units)]
+                learnt = np.repeat(~np.array(row["held_out"]), lengths)
+                seen, counts = pairs_before(kinds[codes], lengths, classes[units[END]])[learnt], np.array(row["counts"])
+                seen = seen[np.argsort(codes[learnt], kind="stable")].astype("<u2").tobytes()
+                cuts = np.concatenate([[0], np.cumsum(counts) * 2]).tolist()
+                known = np.flatnonzero(counts).tolist()
+                for start in range(0, len(known), 20_000):
+                    some = known[start : start + 20_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["words"][i] for i in some], pa.binary()), pa.array([seen[cuts[i] : cuts[i + 1]] for i in some], pa.binary())],
+                        ["word", "seen"],
+                    )
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up rows of equal words, which follow one another; the last word of a batch may go on in the next."""
+
+        def rows(words: list[bytes], cells: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            cuts = np.searchsorted(cells, np.arange(len(words) + 1) * PAIRS)
+            offsets = pa.array(cuts.astype(np.int32))
+            totals = np.diff(np.concatenate([[0], np.cumsum(times)])[cuts])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in ((cells % PAIRS).astype(np.int16), times)]
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(totals), *lists], ["word", "n", "pairs", "times"])
+
+        last, last_cells, last_times = [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = last + batch.column("word").to_pylist()
+            seen = batch.column("seen").to_pylist()
+            starts = np.array([True] + [a != b for a, b in zip(own, own[1:])])
+            number = np.cumsum(starts) - 1
+            found = np.frombuffer(b"".join(seen), "<u2").astype(np.int64)
+            cells = np.repeat(number[len(last) :], [len(v) // 2 for v in seen]) * PAIRS + found
+            cells, at = np.unique(np.concatenate([last_cells, cells]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([last_times, np.ones(len(found), np.int64)])).astype(np.int64)
+            words = [own[i] for i in np.flatnonzero(starts)]
+            done = np.searchsorted(cells, (len(words) - 1) * PAIRS)
+            yield rows(words[:-1], cells[:done], times[:done])
+            last, last_cells, last_times = words[-1:], cells[done:] % PAIRS, times[done:]
+        if last:
+            yield rows(last, last_cells, last_times)
+
+    seen = blocks.select("held_out", "lengths", "codes", "words", "counts").mapInArrow(gather, "word binary, seen binary")
+    merged = seen.repartition("word").sortWithinPartitions("word").mapInArrow(merge, "word binary, n long, pairs array<short>, times array<long>")
+    return _stored(merged, "vocabulary")
+
+
+class Transitions:
+    """Chances of a class, and of a new word, after two classes; each leans on the chances after one and after none."""
+
+    def __init__(self, found: np.ndarray) -> None:
+        """``found`` counts, for each two classes, the words of each class after them and, last, those seen once."""
+        found = found.reshape(CLASSES, CLASSES, CLASSES + 1)
+        self.in_class = found[..., :CLASSES].sum(axis=(0, 1))
+        follows, once = (self._lean(found[..., part], found[..., :CLASSES].sum(axis=-1)) for part in (slice(0, CLASSES), slice(CLASSES, None)))
+        self.log_class = np.log(follows / follows.sum(axis=1, keepdims=True))
+        self.new_word = np.clip(once[:, 0], 1e-9, 0.5)
+
+    @staticmethod
+    def _lean(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        width = counts.shape[-1]
+        chance = (counts.sum(axis=(0, 1)) + 0.5) / (totals.sum() + 0.5 * max(width, 2))
+        chance = (counts.sum(axis=0) + 5 * chance) / (totals.sum(axis=0)[:, None] + 5)
+        return ((counts + 20 * chance) / (totals[..., None] + 20)).reshape(PAIRS, width)
+
+
+def likeliest_classes(batch: pa.RecordBatch, units: dict[bytes, int], classes: np.ndarray, now: Transitions | None) -> np.ndarray:
+    """The class of each word of the vocabulary: the exchange's, or one that makes its occurrences clearly likelier."""
+    words = batch.column("word").to_pylist()
+    of = classes[units_of(words, units)]
+    if now is None or not words:
+        return of
+    gain = now.log_class - np.log(np.maximum(now.in_class, 1))
+    pairs, times = (batch.column(c).flatten().to_numpy() for c in ("pairs", "times"))
+    starts = np.concatenate([[0], np.cumsum(batch.column("pairs").value_lengths().to_numpy())[:-1]])
+    fit = np.concatenate([np.add.reduceat(gain[pairs[a:b]] * times[a:b, None], starts[i:j] - a) for i, j, a, b in _stretches(starts, len(pairs))])
+    fit[np.arange(len(of)), of] += STAY
+    return np.where([w in units for w in words], of, fit.argmax(axis=1))
+
+
+def _stretches(starts: np.ndarray, end: int, size: int = 50_000) -> Iterator[tuple[int, int, int, int]]:
+    """Ranges of words (i, j) with the range of their entries (a, b), about ``size`` entries each."""
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + size)))
+        yield i, j, int(starts[i]), int(starts[j]) if j < len(starts) else end
+        i = j
+
+
+def _counted(vocabulary: DataFrame, units: dict[bytes, int], classes: np.ndarray, now: Transitions | None) -> Transitions:
+    """Transitions after each word has moved to its likeliest class."""
+    shared = vocabulary.sparkSession.sparkContext.broadcast((units, classes, now))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((PAIRS, CLASSES + 1))
+        for batch in batches:
+            of = likeliest_classes(batch, *shared.value)
+            pairs, times = (batch.column(c).flatten().to_numpy() for c in ("pairs", "times"))
+            sizes = batch.column("pairs").value_lengths().to_numpy()
+            np.add.at(found, (pairs, np.repeat(of, sizes)), times)
+            once = np.repeat(batch.column("n").to_numpy() == 1, sizes)
+            np.add.at(found, (pairs[once], CLASSES), 1)
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found.ravel()[some].astype(np.int64))], ["cell", "n"])
+
+    sums = vocabulary.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(PAIRS * (CLASSES + 1))
+    found[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
+    return Transitions(found)
+
+
+class Spelling:
+    """Chances of a letter after the three before it, learnt from distinct words."""
+
+    def __init__(self, vocabulary: DataFrame) -> None:
+        words = vocabulary.where(F.col("word") != F.lit(END)).select("word")
+        common = np.argsort(-self._sums(words, lambda own: np.frombuffer(b" ".join(own) + b" ", np.uint8), 256), kind="stable")
+        self.letter = np.full(256, LETTERS - 1)
+        self.letter[common[: LETTERS - 1]] = np.arange(LETTERS - 1)
+        runs, letter = self.runs, self.letter
+        counts = self._sums(words, lambda own: runs(own, letter)[0], LETTERS**4).reshape((LETTERS,) * 4)
+        chance = np.full(LETTERS, 1 / LETTERS)
+        for known in range(4):
+            own = counts.sum(axis=tuple(range(3 - known)))
+            chance = (own + 5 * chance) / (own.sum(axis=-1, keepdims=True) + 5)
+        chance[..., -1] /= 256 - LETTERS + 1  # which of the letters that count as one
+        self.log_chance = np.log10(chance).astype(np.float32).ravel()
+
+    @staticmethod
+    def _sums(words: DataFrame, cells: Callable[[list[bytes]], np.ndarray], size: int) -> np.ndarray:
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(size, np.int64)
+            for batch in batches:
+                if batch.num_rows:
+                    some, times = np.unique(cells(batch.column("word").to_pylist()), return_counts=True)
+                    found[some] += times
+            some = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["cell", "n"])
+
+        sums = words.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        found = np.zeros(size)
+        found[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
+        return found
+
+    @staticmethod
+    def runs(words: list[bytes], letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each letter with the three before it, as one number, and where each word starts; a blank closes a word."""
+        text = letter[np.frombuffer(b"   " + b"   ".join(words) + b" ", np.uint8)]
+        four = ((text[:-3] * LETTERS + text[1:-2]) * LETTERS + text[2:-1]) * LETTERS + text[3:]
+        sizes = np.array([len(w) + 1 for w in words])
+        starts = np.cumsum(sizes) - sizes
+        return four[np.repeat(np.arange(len(words)) * 2, sizes) + np.arange(sizes.sum())], starts
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """Log10 chance of the letters of each word and of its end."""
+        if not words:
+            return np.zeros(0)
+        four, starts = self.runs(words, self.letter)
+        return np.add.reduceat(self.log_chance[four].astype(float), starts)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of texts under the class model and under word frequencies alone.
 
@@ -182,57 +376,52 @@ def score_documents(docs: DataFrame) -> DataFrame:
     and base_known and score_known, the parts of both scores that known words give.
     """
     spark = docs.sparkSession
-    blocks = materialize(encode_blocks(docs).withColumn("block", F.monotonically_increasing_id()))
-    counts = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
-    vocabulary = materialize(counts.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
-    total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    n_tokens, n_words = int(total[0]), int(total[1])
-    frequent = vocabulary.where((F.col("n") >= n_tokens * OWN_CLASS_SHARE) | (F.col("word") == F.lit(END))).orderBy("word")
+    blocks = _stored(encode_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    n_tokens = int(blocks.agg(F.coalesce(F.sum("learnt"), F.lit(0))).first()[0])
     units = {END: ENDINGS}
-    for row in frequent.collect():
+    for row in _frequent(blocks, n_tokens).collect():
         units.setdefault(bytes(row["word"]), ENDINGS + len(units))
-    size = ENDINGS + len(units)
-    follows = _transitions(blocks, units, size)
-    classes = exchange_classes(follows, CLASSES)
-    member = np.eye(CLASSES)[classes]
-    moves = member.T @ follows @ member
-    usual = (moves.sum(axis=0) + 0.5) / (moves.sum() + 0.5 * CLASSES)
-    chance = (moves + 5 * usual) / (moves.sum(axis=1, keepdims=True) + 5)
-
-    once = np.zeros(CLASSES)
-    for row in _seen_once(vocabulary, units, classes).collect():
-        once[row["class"]] = row["n"]
-    in_class = moves.sum(axis=0)
-    unseen = (once + 0.5) / (in_class + 1)
-    letters = _letter_chances(vocabulary)
-    model = spark.sparkContext.broadcast((units, classes, np.log10(chance), in_class, np.minimum(unseen, 0.5), letters, n_tokens, n_words))
+    classes = exchange_classes(_transitions(blocks, units, ENDINGS + len(units)), CLASSES)
+    vocabulary = _vocabulary(blocks, units, classes)
+    n_words = vocabulary.count()
+    before, now = None, _counted(vocabulary, units, classes, None)
+    for _ in range(MOVES):
+        before, now = now, _counted(vocabulary, units, classes, now)
+    mover = spark.sparkContext.broadcast((units, classes, before))
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = pa.array(likeliest_classes(batch, *mover.value).astype(np.int8))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), of], ["word", "n", "class"])
 
+    placed = vocabulary.mapInArrow(place, "word binary, n long, class byte")
     words = blocks.select("block", F.posexplode("words").alias("at", "word"))
     known = (
-        words.join(vocabulary, "word").groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
-        .select("block", F.col("known.at").alias("at"), F.col("known.n").alias("n"))
+        words.join(placed, "word").groupBy("block").agg(F.collect_list(F.struct("at", "n", "class")).alias("known"))
+        .select("block", F.col("known.at").alias("at"), F.col("known.n").alias("n"), F.col("known.class").alias("class"))
     )
+    model = spark.sparkContext.broadcast((units, classes, now, Spelling(vocabulary), n_tokens, n_words))
     names = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, base_known double, score_known double"
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, classes, log_chance, in_class, unseen, letters, n_tokens, n_words = model.value
+        units, classes, now, spelling, n_tokens, n_words = model.value
+        log_class, log_new, log_old = now.log_class / np.log(10), np.log10(now.new_word), np.log10(1 - now.new_word)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch.column(k)[i].as_py() for k in ("docs", "held_out", "lengths", "codes", "words")}
-                count = np.zeros(len(row["words"]), np.int64)
+                count, of = np.zeros(len(row["words"]), np.int64), np.zeros(len(row["words"]), np.int64)
                 if batch.column("at")[i].is_valid:
-                    count[batch.column("at")[i].values.to_numpy()] = batch.column("n")[i].values.to_numpy()
-                own = classes[units_of(row["words"], units)]
+                    at = batch.column("at")[i].values.to_numpy()
+                    count[at], of[at] = (batch.column(c)[i].values.to_numpy() for c in ("n", "class"))
                 base = np.log10((count + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
-                seen = (1 - unseen[own]) * count / np.maximum(in_class[own], 1)
-                emitted = np.log10(np.where(count > 0, seen, unseen[own]))
+                emitted = np.log10(np.maximum(count, 1) / np.maximum(now.in_class[of], 1))
                 new = np.flatnonzero(count == 0)
-                emitted[new] += spelling([row["words"][i] for i in new], letters)
-                codes = unpack_codes(row["codes"], sum(row["lengths"]))
-                kinds = own[codes]
-                previous = np.concatenate([[classes[units[END]]], kinds[:-1]])
-                starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]]).astype(int)
-                known, plain, scored = count[codes] > 0, base[codes], emitted[codes] + log_chance[previous, kinds]
+                emitted[new] = spelling.log10([row["words"][i] for i in new])
+                codes, lengths = unpack_codes(row["codes"], sum(row["lengths"])), np.array(row["lengths"])
+                pairs = pairs_before(classes[units_of(row["words"], units)][codes], lengths, classes[units[END]])
+                starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(int)
+                known, plain = count[codes] > 0, base[codes]
+                scored = emitted[codes] + np.where(known, log_class[pairs, of[codes]] + log_old[pairs], log_new[pairs])
                 sums = [np.add.reduceat(v, starts) for v in (known.astype(np.int64), plain, scored, plain * known, scored * known)]
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -243,56 +432,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    return blocks.drop("counts").join(known, "block", "left").drop("block").mapInArrow(score, names)
-
+    return blocks.drop("counts", "learnt").join(known, "block", "left").drop("block").mapInArrow(score, names)
 
-def _letter_pairs(words: list[bytes]) -> np.ndarray:
-    """Each letter with the one before it, as one number; a blank stands before and after each word."""
-    letters = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    return letters[:-1] * 256 + letters[1:]
-
-
-def _letter_chances(vocabulary: DataFrame) -> np.ndarray:
-    """Log10 chance of each pair of letters, given its first, in the distinct words of the training texts."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(256 * 256, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                found += np.bincount(_letter_pairs(batch.column("word").to_pylist()), minlength=256 * 256)
-        some = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["pair", "n"])
-
-    parts = vocabulary.where(F.col("word") != F.lit(END)).select("word").mapInArrow(count, "pair long, n long")
-    pairs = np.zeros(256 * 256)
-    for row in parts.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[row["pair"]] = row["n"]
-    pairs = pairs.reshape(256, 256)
-    usual = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * 256)
-    return np.log10((pairs + 5 * usual) / (pairs.sum(axis=1, keepdims=True) + 5)).ravel()
-
-
-def spelling(words: list[bytes], letters: np.ndarray) -> np.ndarray:
-    """Log10 chance of the letters of each word and of its end."""
-    if not words:
-        return np.zeros(0)
-    starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
-    return np.add.reduceat(letters[_letter_pairs(words)], starts)
-
-
-def _seen_once(vocabulary: DataFrame, units: dict[bytes, int], classes: np.ndarray) -> DataFrame:
-    """(class, n): words of each class that the training texts hold once."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast((units, classes))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, classes = shared.value
-        found = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            found += np.bincount(classes[units_of(batch.column("word").to_pylist(), units)], minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(found)], ["class", "n"])
 
-    parts = vocabulary.where("n = 1").select("word").mapInArrow(count, "class long, n long")
-    return parts.groupBy("class").agg(F.sum("n").alias("n"))
+def _frequent(blocks: DataFrame, n_tokens: int) -> DataFrame:
+    """Words with at least ``OWN_CLASS_SHARE`` of the training text, by the blocks where they have at least half that share."""
+    counts = blocks.select("learnt", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    often = counts.where((F.col("w.counts") > 0) & (F.col("w.counts") >= F.col("learnt") * (OWN_CLASS_SHARE / 2)))
+    sums = often.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n"))
+    return sums.where(F.col("n") >= n_tokens * OWN_CLASS_SHARE).orderBy("word")
 
 
 def held_out(doc_id: Column) -> Column:
