@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
 from pyspark.sql import functions as F
 
-from tillstar.operators.customers import retention, segment_customers
+from tillstar.operators.customers import recommend, retention, segment_customers
 from tillstar.operators.revenue import net_sales, revenue_classes
 from tillstar.operators.running import with_running_total
 from tillstar.plans import commercial, dashboard, dashboard_sql
@@ -20,6 +20,7 @@ JOBS = [
     (commercial.net_sales_statement, commercial.NET_SALES_STATEMENT_SQL),
     (commercial.product_revenue_classes, commercial.PRODUCT_REVENUE_CLASSES_SQL),
     (commercial.customer_retention, commercial.CUSTOMER_RETENTION_SQL),
+    (commercial.customer_recommendations, commercial.CUSTOMER_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -138,3 +139,12 @@ def test_selection_of_nothing_and_of_half_a_range(spark):
     assert everything.count() == dashboard.filtered_analysis(spark, data_dir).count()
     with pytest.raises(ValueError):
         dashboard.page_for_selection(spark, data_dir, date_range=(dt.date(2024, 1, 1), None))
+
+
+def test_suggestions_for_a_customer_with_nearly_everything(spark):
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    rows = [(f"p{i:02d}", "x", 1, "1.00", old, 1) for i in range(40) if i != 7] + [("p07", "x", 1, "1.00", old, 2), ("p39", "x", 1, "1.00", old, 2)]
+    rows += [("p07", "x", 1, "1.00", new, 1), ("p99", "x", 1, "1.00", new, 3), (None, "x", 1, "1.00", old, 4)]
+    found = recommend(staged(spark, rows), dt.date(2025, 6, 1)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "p07")] + [(2, i + 1, f"p{i:02d}") for i in range(5)]
+    assert recommend(staged(spark, []), dt.date(2025, 6, 1)).count() == 0

@@ -1,12 +1,15 @@
-"""Customers over time and in groups: retention by first month, segments by what they spend."""
+"""Customers over time and in groups: retention, segments by what they spend, products to suggest."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.scalar import customer_number, line_amount
+from tillstar.functions.scalar import customer_number, day_start, line_amount
 from tillstar.operators.features import standardize
+from tillstar.operators.keys import add_dense_key
 from tillstar.operators.models import kmeans_segments
 from tillstar.session import materialize
 
@@ -68,3 +71,27 @@ def segment_customers(analysis: DataFrame, k: int = 3) -> DataFrame:
     return customers.join(segments, "customer_number").select(
         "customer_number", *SEGMENT_FEATURES, F.col("cluster").alias("segment")
     )
+
+
+def recommend(staging: DataFrame, as_of: dt.date, top: int = 5) -> DataFrame:
+    """The ``top`` products that most customers have bought, but this one has not, before ``as_of``.
+
+    The wanted products of a customer with m products are among the first m + top
+    of all, so there are hardly more candidates than purchases. Customers who lack
+    fewer products get fewer suggestions. Ties go to the smaller stock code.
+    """
+    known = F.col("customerid").isNotNull() & F.col("stockcode").isNotNull() & (F.col("invoicedate") < day_start(F.lit(as_of)))
+    bought = materialize(
+        staging.where(known)
+        .select(customer_number("customerid").alias("customer_number"), F.col("stockcode").alias("stock_code"))
+        .distinct()
+    )
+    popular = add_dense_key(
+        bought.groupBy("stock_code").agg(F.count(F.lit(1)).alias("buyers")), [F.desc("buyers"), F.asc("stock_code")], "place"
+    )
+    candidates = bought.groupBy("customer_number").agg(F.count(F.lit(1)).alias("own")).select(
+        "customer_number", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own") + top)).alias("place")
+    )
+    lacking = candidates.join(popular, "place").join(bought, ["customer_number", "stock_code"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_number").orderBy("place"))
+    return lacking.withColumn("rank", rank).where(F.col("rank") <= top).select("customer_number", "rank", "stock_code")

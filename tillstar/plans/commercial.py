@@ -1,4 +1,4 @@
-"""Jobs for finance and marketing: net sales, product classes, customer retention and segments.
+"""Jobs for finance and marketing: net sales, product classes, customer retention, segments and suggestions.
 
 Each takes ``(spark, data_dir)``, where the folder holds the landed lines. The
 reference SQL states a job's result for DuckDB.
@@ -6,9 +6,11 @@ reference SQL states a job's result for DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.customers import retention, segment_customers
+from tillstar.operators.customers import recommend, retention, segment_customers
 from tillstar.operators.revenue import net_sales, revenue_classes
 from tillstar.plans.dashboard import filtered
 from tillstar.plans.warehouse_jobs import warehouse_for
@@ -61,6 +63,21 @@ FROM joined j JOIN months m ON m.month >= first LEFT JOIN bought b ON b.customer
 GROUP BY first, later
 """
 
+#: The day from which suggestions are made; later purchases show how good they were.
+SUGGESTED_ON = dt.date(2025, 10, 1)
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT CAST(round(customerid, 0) AS INTEGER) AS customer, stockcode AS code
+  FROM ({STAGE_CLEAN_LINES_SQL}) s
+  WHERE customerid IS NOT NULL AND stockcode IS NOT NULL AND invoicedate < TIMESTAMP '{SUGGESTED_ON}'),
+popular AS (SELECT code, count(*) AS buyers FROM bought GROUP BY code),
+lacking AS (
+  SELECT customer, code, row_number() OVER (PARTITION BY customer ORDER BY buyers DESC, code) AS rank
+  FROM (SELECT DISTINCT customer FROM bought) c CROSS JOIN popular ANTI JOIN bought USING (customer, code))
+SELECT customer, rank, code FROM lacking WHERE rank <= 5
+"""
+
 
 def net_sales_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net sales per country after returns and write-offs, with subtotals."""
@@ -80,3 +97,8 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in three segments by spend, usual quantity and usual price."""
     return segment_customers(filtered(spark, data_dir))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer to try next."""
+    return recommend(warehouse_for(spark, data_dir).table("staging"), SUGGESTED_ON)
