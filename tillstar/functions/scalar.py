@@ -34,11 +34,6 @@ def positive(c: Column | str) -> Column:
     return F.coalesce((c > 0) & ~F.isnan(c.cast("double")), F.lit(False))
 
 
-def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Text to wall-clock timestamp; missing stays missing, bad text raises."""
-    return F.to_timestamp_ntz(_col(c), F.lit(fmt))
-
-
 # Strict 'yyyy-MM-dd HH:mm:ss' text, captured part by part.
 WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.reports import quantity_by
+from tillstar.functions.scalar import nan_to_null
 
 # Relative standard deviation of the sketches; 1% keeps 5% bounds at five sigma.
 RSD = 0.01
@@ -59,7 +59,7 @@ def approx_customers_by_country(lines: DataFrame) -> DataFrame:
     """Distinct customers (null and NaN ignored) per non-null country of landed lines."""
     rows = lines.where(F.col("Country").isNotNull()).select(
         "Country",
-        F.when(F.isnan("CustomerID"), F.lit(None).cast("double")).otherwise(F.col("CustomerID")).alias("cid"),
+        nan_to_null("CustomerID").alias("cid"),
     )
     return approx_distinct_by(rows, ["Country"], {"customers": "cid"})
 
@@ -75,18 +75,3 @@ def approx_monthly_kpis(analysis: DataFrame) -> DataFrame:
     return sales.join(distinct, ["year", "month"]).select(
         "year", "month", "total_sales", "orders", "customers"
     )
-
-
-def approx_top_by_quantity(df: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """Top n keys by units.
-
-    Per-key sums are one map-side combined aggregate, a single pass whose
-    output is one row per key, so the sums are exact and trivially within any
-    error bound; only the final n rows are ordered.
-    """
-    totals = quantity_by(df, key)
-    top = totals.orderBy(F.col("quantity").desc(), F.col(key).asc()).limit(n)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("quantity").desc(), F.col(key).asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "quantity")

@@ -189,8 +189,3 @@ def kpi_report_text(kpis: DataFrame) -> DataFrame:
 def has_rows(df: DataFrame) -> DataFrame:
     """One row: whether the frame has any row (reads at most one row)."""
     return df.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_rows"))
-
-
-def preview(df: DataFrame, n: int = 5, order: str = "sales_id") -> DataFrame:
-    """The first n rows in a repeatable order."""
-    return df.orderBy(order).limit(n)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import (
     customer_number,
+    date_parts,
     exact_decimal,
     to_money,
     weekday_name,
@@ -76,9 +77,7 @@ def dim_time(staging: DataFrame) -> DataFrame:
     return keyed.select(
         "time_id",
         "invoice_date",
-        F.dayofmonth("invoice_date").alias("day"),
-        F.month("invoice_date").alias("month"),
-        F.year("invoice_date").alias("year"),
+        *date_parts("invoice_date"),
         weekday_name("invoice_date").alias("weekday"),
     )
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.scalar import line_amount
 from tillstar.operators import cleaning, reports
 from tillstar.operators.approx import approx_monthly_kpis as _approx_monthly
-from tillstar.operators.approx import approx_top_by_quantity
 from tillstar.operators.features import train_test_split as _split
 from tillstar.operators.models import (
     fit_linear,
@@ -292,7 +291,8 @@ def segments_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_by_quantity(filtered(spark, data_dir), "product_description")
+    """Sums per product are small after the first aggregation, so even for long histories they are exact."""
+    return reports.top_by_quantity(filtered(spark, data_dir), "product_description")
 
 
 def approx_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

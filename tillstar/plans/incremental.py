@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.scalar import customer_number, weekday_name
+from tillstar.functions.scalar import customer_number, date_parts, weekday_name
 from tillstar.operators.cleaning import LANDED, complete, positive_amounts
 from tillstar.operators.keys import add_dense_key
 from tillstar.operators.warehouse import stage_lines
@@ -153,8 +153,7 @@ def _load_days(spark: SparkSession, lines: DataFrame, root: str, days: dict[dt.d
     )
     new_t = _new_members(time_in, old_t, ["invoice_date"], "time_id", max_id(old_t, "time_id") + 1)
     new_t = new_t.select(
-        "time_id", "invoice_date", F.dayofmonth("invoice_date").alias("day"), F.month("invoice_date").alias("month"),
-        F.year("invoice_date").alias("year"), weekday_name("invoice_date").alias("weekday"), "first_batch",
+        "time_id", "invoice_date", *date_parts("invoice_date"), weekday_name("invoice_date").alias("weekday"), "first_batch"
     )
     for name, df in (("dim_customer", new_c), ("dim_product", new_p), ("dim_time", new_t)):
         df.write.mode("overwrite").parquet(f"{root}/{name}/run={run}")
