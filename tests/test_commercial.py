@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import duckdb
 import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from tillstar.operators.customers import recommend, retention, segment_customers
 from tillstar.operators.revenue import net_sales, revenue_classes
 from tillstar.operators.running import with_running_total
 from tillstar.plans import commercial, dashboard, dashboard_sql
+from tillstar.plans.warehouse_sql import STAGE_CLEAN_LINES_SQL
 from tillstar.schemas import RAW_LINE_SCHEMA, STAGING_SCHEMA
 
 JOBS = [
     (commercial.net_sales_statement, commercial.NET_SALES_STATEMENT_SQL),
     (commercial.product_revenue_classes, commercial.PRODUCT_REVENUE_CLASSES_SQL),
     (commercial.customer_retention, commercial.CUSTOMER_RETENTION_SQL),
-    (commercial.customer_recommendations, commercial.CUSTOMER_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -148,3 +149,41 @@ def test_suggestions_for_a_customer_with_nearly_everything(spark):
     found = recommend(staged(spark, rows), dt.date(2025, 6, 1)).collect()
     assert sorted(map(tuple, found)) == [(1, 1, "p07")] + [(2, i + 1, f"p{i:02d}") for i in range(5)]
     assert recommend(staged(spark, []), dt.date(2025, 6, 1)).count() == 0
+
+
+def test_suggestions_follow_taste(spark):
+    # made-up customers of two kinds, each with half of the products of its kind
+    rng, at, rows = random.Random(5), dt.datetime(2025, 1, 1), []
+    for customer in range(1, 181):
+        kind = "garden" if customer <= 60 else "kitchen"
+        rows += [(f"{kind}{i:02d}", "x", 1, "1.00", at, customer) for i in rng.sample(range(12), 6)]
+    found = recommend(staged(spark, rows), dt.date(2025, 6, 1)).collect()
+    assert len(found) == 5 * 180 and not {(r["stock_code"], r["customer_number"]) for r in found} & {(r[0], r[5]) for r in rows}
+    fitting = sum(r["stock_code"].startswith("garden") == (r["customer_number"] <= 60) for r in found)
+    assert fitting >= 0.95 * len(found)
+
+
+def test_suggestions_are_new_complete_and_bought_later(spark, scratch_dir):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW invoice_lines AS SELECT * FROM '{data_root()}/sf0.1/invoice_lines.parquet'")
+    con.execute(f"CREATE TABLE staging AS {STAGE_CLEAN_LINES_SQL}")
+    con.execute(f"COPY staging TO '{scratch_dir}/lines-for-suggestions.parquet'")
+    as_of = commercial.SUGGESTED_ON
+    suggested = recommend(spark.read.parquet(f"{scratch_dir}/lines-for-suggestions.parquet"), as_of)
+    suggested.write.parquet(f"{scratch_dir}/suggestions")
+    con.execute(f"CREATE TABLE suggested AS SELECT * FROM '{scratch_dir}/suggestions/*.parquet'")
+    con.execute("CREATE TABLE best (customer_number INT, rank INT, stock_code VARCHAR)")
+    con.execute(f"INSERT INTO best {commercial.BEST_SELLERS_LACKING_SQL}")
+    con.execute(
+        f"""CREATE TABLE bought AS SELECT DISTINCT CAST(round(customerid, 0) AS INT) AS customer_number,
+        stockcode AS stock_code, invoicedate < TIMESTAMP '{as_of}' AS before FROM staging
+        WHERE customerid IS NOT NULL AND stockcode IS NOT NULL AND invoicedate IS NOT NULL"""
+    )
+    ranks = "SELECT customer_number, rank FROM {} ORDER BY ALL"
+    assert con.execute(ranks.format("suggested")).fetchall() == con.execute(ranks.format("best")).fetchall()
+    both = "SELECT count(DISTINCT customer_number) FROM {} JOIN bought USING (customer_number, stock_code) WHERE {}"
+    assert con.execute(both.format("suggested", "before")).fetchall() == [(0,)]
+    assert con.execute("SELECT count(*) FROM (SELECT DISTINCT customer_number, stock_code FROM suggested)").fetchall() == [(len(con.execute(ranks.format('suggested')).fetchall()),)]
+    (hits,), (plain,) = (con.execute(both.format(t, "NOT before")).fetchone() for t in ("suggested", "best"))
+    assert hits >= 0.9 * plain > 0
+    con.close()

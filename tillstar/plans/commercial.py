@@ -66,7 +66,8 @@ GROUP BY first, later
 #: The day from which suggestions are made; later purchases show how good they were.
 SUGGESTED_ON = dt.date(2025, 10, 1)
 
-CUSTOMER_RECOMMENDATIONS_SQL = f"""
+#: The plainest suggestions, the best sellers that a customer lacks; others should be bought about as often at least.
+BEST_SELLERS_LACKING_SQL = f"""
 WITH bought AS (
   SELECT DISTINCT CAST(round(customerid, 0) AS INTEGER) AS customer, stockcode AS code
   FROM ({STAGE_CLEAN_LINES_SQL}) s
@@ -100,5 +101,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five products for each customer to try next."""
+    """Five products for each customer to try next, as customers of like taste buy them."""
     return recommend(warehouse_for(spark, data_dir).table("staging"), SUGGESTED_ON)
