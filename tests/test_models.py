@@ -211,3 +211,13 @@ def test_dense_key_with_hot_copies(spark):
     assert ids == list(range(1, len(rows) + 1))
     first = min(keyed, key=lambda r: r["id"])
     assert first["k"] is None
+
+
+def test_segments_of_repeated_rows(spark):
+    """Made-up rows, most of them equal: each counts in its centroid, and carried columns stay with their row."""
+    rows = spark.range(900).selectExpr("id sales_id", "if(id < 800, 1, if(id < 850, 2 + id % 2, 50 + id % 3)) x", "-id other")
+    found = kmeans_segments(rows, ["x"], carry=["other"]).join(rows.select("sales_id", "x"), "sales_id").collect()
+    for cluster in range(3):
+        own = [r for r in found if r["cluster"] == cluster]
+        assert own[0]["centroid_x"] == pytest.approx(sum(r["x"] for r in own) / len(own))
+    assert all(r["other"] == -r["sales_id"] for r in found) and len(found) == 900

@@ -88,3 +88,28 @@ def test_fact_and_wide_rows_by_hand(spark):
     }
     full = wh.fact_sales(staging, customers, products, times, full_key=True)
     assert sorted(r["invoice_no"] for r in full.collect()) == ["1", "2", "3"]
+
+
+def test_facts_are_numbered_in_their_order(spark):
+    """Made-up lines with ambiguous codes, repeated lines and missing keys."""
+    from tillstar.operators import warehouse as wh
+    from tillstar.schemas import FACT_ORDER
+
+    staging = spark.range(300).selectExpr(
+        "if(id % 17 = 0, null, cast(id % 9 as string)) invoiceno", "if(id % 13 = 0, null, cast(id % 5 as string)) stockcode",
+        "cast(id % 7 % 4 as string) description", "cast(id % 3 as int) quantity",
+        "if(id % 19 = 0, null, timestamp_ntz'2025-01-06 10:00:00') invoicedate", "cast(1.5 as decimal(10,2)) unitprice",
+        "cast(id % 6 as decimal(38,18)) customerid", "if(id % 12 < 6, 'France', 'Spain') country",
+    )
+    facts = wh.fact_sales(staging, wh.dim_customer(staging), wh.dim_product(staging), wh.dim_time(staging)).collect()
+    in_order = sorted(facts, key=lambda r: [(r[c] is not None, r[c]) if r[c] is not None else (False, 0) for c in FACT_ORDER])
+    assert len(facts) > 1000
+    assert [[r[c] for c in FACT_ORDER] for r in sorted(facts)] == [[r[c] for c in FACT_ORDER] for r in in_order]
+    assert sorted(r["sales_id"] for r in facts) == list(range(1, len(facts) + 1))
+
+
+def test_reports_on_products_build_no_facts(spark, scratch_dir):
+    data_dir = f"{scratch_dir}/products-only"
+    spark.read.parquet(f"{data_root()}/odd/invoice_lines.parquet").write.parquet(f"{data_dir}/invoice_lines.parquet")
+    assert wj.dim_product_job(spark, data_dir).count()
+    assert set(wj.warehouse_for(spark, data_dir).stored) == {"clean_lines", "staging", "dim_product"}

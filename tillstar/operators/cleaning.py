@@ -64,10 +64,14 @@ def quantile_limits(
     cols: CleaningColumns = LANDED,
     q: float = TRIM_QUANTILE,
     approximate: bool = False,
+    times: Column | None = None,
 ) -> Limits:
-    """Upper limits of quantity and price over the given rows (exact by default)."""
-    fn = approx_quantiles if approximate else exact_quantiles
-    n, values = fn(df, [cols.quantity, cols.price], q)
+    """Upper limits of quantity and price over the given rows (exact by default).
+
+    For exact limits a row counts as often as ``times`` says, or once.
+    """
+    names = [cols.quantity, cols.price]
+    n, values = approx_quantiles(df, names, q) if approximate else exact_quantiles(df, names, q, times)
     return Limits(n, values[cols.quantity], values[cols.price])
 
 
@@ -89,6 +93,7 @@ def clean_sales(
     cols: CleaningColumns = LANDED,
     q: float = TRIM_QUANTILE,
     approximate: bool = False,
+    times: Column | None = None,
 ) -> tuple[DataFrame, Limits]:
     """Drop missing, keep positive, then trim above the q-quantiles of the rows left.
 
@@ -96,7 +101,7 @@ def clean_sales(
     returned frame is lazy; only the two limits were computed.
     """
     kept = keep_positive(drop_missing(df, cols), cols)
-    limits = quantile_limits(kept, cols, q, approximate)
+    limits = quantile_limits(kept, cols, q, approximate, times)
     return trim_upper_outliers(kept, limits, cols), limits
 
 

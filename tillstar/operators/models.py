@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import fixed2_text
+from tillstar.session import stored
 
 # scikit-learn's default iteration budget, used instead of Spark's 20.
 KMEANS_MAX_ITER = 300
@@ -22,32 +23,36 @@ def kmeans_segments(
     seed: int = 42,
     id_col: str = "sales_id",
     max_iter: int = KMEANS_MAX_ITER,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(id, cluster, centroid_<feature>...) for unscaled features as doubles.
+    """(id, carried columns..., cluster, centroid_<feature>...) for unscaled features as doubles.
 
     Clusters are renumbered by ascending centroid, feature by feature, and each
-    centroid is the mean of the rows assigned to it.
+    centroid is the mean of the rows assigned to it. Equal rows are one weighted
+    point while the centroids are sought, so a round costs no more for many rows.
     """
     names = [f"_f{i}" for i in range(len(features))]
-    points = df.select(F.col(id_col), *[F.col(f).cast("double").alias(n) for f, n in zip(features, names)])
-    distinct = points.select(*names).distinct().limit(k).count()
+    rows = df.select(id_col, *carry, *[F.col(f).cast("double").alias(n) for f, n in zip(features, names)])
+    points = stored(rows.groupBy(*names).agg(F.count(F.lit(1)).cast("double").alias("_rows")), "points")
+    distinct = points.limit(k).count()
     if distinct < k:
         raise ValueError(f"k-means needs at least {k} distinct points, found {distinct}")
     vec = VectorAssembler(inputCols=names, outputCol="_features").transform(points)
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_raw"
-    ).fit(vec)
-    assigned = model.transform(vec).drop("_features")
-    means = assigned.groupBy("_raw").agg(*[F.avg(n).alias(n) for n in names]).collect()
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", weightCol="_rows").fit(vec)
+
+    away = F.array(*[
+        sum((F.col(n) - float(x)) * (F.col(n) - float(x)) for n, x in zip(names, centre)) for centre in model.clusterCenters()
+    ])
+    nearest = (F.array_position(away, F.array_min(away)) - 1).cast("int")
+    total = F.sum("_rows")
+    means = points.groupBy(nearest.alias("_raw")).agg(*[(F.sum(F.col(n) * F.col("_rows")) / total).alias(n) for n in names]).collect()
     if len(means) < k:
         raise ValueError("k-means left a cluster empty")
     ordered = sorted(means, key=lambda r: tuple(r[n] for n in names))
-    renumber = F.create_map(*[x for i, r in enumerate(ordered) for x in (F.lit(r["_raw"]), F.lit(i))])
-    cols = [F.col(id_col), F.element_at(renumber, F.col("_raw")).cast("int").alias("cluster")]
-    for f, n in zip(features, names):
-        centre = F.create_map(*[x for r in ordered for x in (F.lit(r["_raw"]), F.lit(float(r[n])))])
-        cols.append(F.element_at(centre, F.col("_raw")).alias(f"centroid_{f}"))
-    return assigned.select(*cols)
+    number = {r["_raw"]: i for i, r in enumerate(ordered)}
+    cluster = F.get(F.lit([number[raw] for raw in range(k)]), nearest)
+    centres = [F.get(F.lit([float(r[n]) for r in ordered]), F.col("cluster")).alias(f"centroid_{f}") for f, n in zip(features, names)]
+    return rows.withColumn("cluster", cluster.cast("int")).select(id_col, *carry, "cluster", *centres)
 
 
 def fit_linear(train: DataFrame, x: str, y: str) -> tuple[float, float, int]:

@@ -17,7 +17,7 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.session import materialize
@@ -26,17 +26,17 @@ from tillstar.session import materialize
 RANGES = 4096
 
 
-def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _value_counts(df: DataFrame, cols: Sequence[str], times: Column) -> DataFrame:
     """(c, v, n): how often each value v occurs in the column numbered c; infinite ones count as the largest double."""
     ends = F.lit(-sys.float_info.max), F.lit(sys.float_info.max)
     values = [
         F.struct(F.lit(i).alias("c"), F.col(f"`{name}`").cast("double").alias("v")) for i, name in enumerate(cols)
     ]
     return (
-        df.select(F.inline(F.array(*values)))
+        df.select(times.cast("long").alias("times"), F.inline(F.array(*values)))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
         .groupBy("c", F.greatest(F.least("v", ends[1]), ends[0]).alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("times").alias("n"))
     )
 
 
@@ -56,9 +56,14 @@ def _split(counts: DataFrame, spans: Sequence[tuple[int, float, float]]) -> list
     return ranges
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> list[tuple[int, list[float | None]]]:
-    """For each column, how many values it has and their exact quantiles; null and NaN are no values."""
-    counts = materialize(_value_counts(df, cols))
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], qs: Sequence[float], times: Column | None = None
+) -> list[tuple[int, list[float | None]]]:
+    """For each column, how many values it has and their exact quantiles; null and NaN are no values.
+
+    A row counts as often as ``times`` says, or once.
+    """
+    counts = materialize(_value_counts(df, cols, F.lit(1) if times is None else times))
     totals = {r[0]: r[1:] for r in counts.groupBy("c").agg(F.sum("n"), F.min("v"), F.max("v")).collect()}
     value: dict[tuple[int, int], float] = {}
     open_spans: dict[tuple[int, float, float], list[tuple[int, int]]] = {}
@@ -104,9 +109,11 @@ def exact_quantile(df: DataFrame, col: str, q: float) -> tuple[int, float | None
     return n, values[0]
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> tuple[int, dict[str, float | None]]:
+def exact_quantiles(
+    df: DataFrame, cols: Sequence[str], q: float, times: Column | None = None
+) -> tuple[int, dict[str, float | None]]:
     """Exact q-quantile of several columns without missing values, and the number of rows."""
-    found = column_quantiles(df, cols, [q])
+    found = column_quantiles(df, cols, [q], times)
     return found[0][0], {name: values[0] for name, (_, values) in zip(cols, found)}
 
 

@@ -7,12 +7,21 @@ the line; ``fact_sales_full_key`` is the opt-in correction that matches the
 whole grain. Joins are plain equi-joins: Spark broadcasts a dimension only when
 its measured size is under the broadcast threshold and otherwise shuffles;
 dim_time grows with the data, so nothing is forced.
+
+Facts outnumber staging lines many times over, because most codes have several
+descriptions. They are therefore joined and numbered as groups, one for all
+products of a line's code, and become single rows only when they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.functions.scalar import (
     customer_number,
@@ -23,7 +32,10 @@ from tillstar.functions.scalar import (
 )
 from tillstar.operators.keys import add_dense_key
 from tillstar.schemas import FACT_ORDER, WIDE_COLUMNS
-from tillstar.session import materialize
+from tillstar.session import shuffle_partitions, stored
+
+#: Fact groups that are sorted and numbered in one task.
+GROUPS_A_TASK = 2_000_000
 
 
 def stage_lines(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -82,24 +94,56 @@ def dim_time(staging: DataFrame) -> DataFrame:
     )
 
 
-def _number_facts(unkeyed: DataFrame) -> DataFrame:
-    # numbering reads its input twice; the joins behind it should run once
-    keyed = add_dense_key(materialize(unkeyed), FACT_ORDER, "sales_id")
-    return keyed.select("sales_id", *FACT_ORDER)
+def _facts_before(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the number of facts that the task's earlier groups stand for."""
+    total = 0
+    for batch in batches:
+        ends = total + np.cumsum(np.asarray(batch.column("members")))
+        yield batch.append_column("before", pa.array(ends - np.asarray(batch.column("members")), pa.int64()))
+        total = int(ends[-1]) if len(ends) else total
 
 
-def fact_lines(
+def _number_groups(groups: DataFrame) -> DataFrame:
+    """Adds ``sales_id``, the group's first one, and ``step``, the distance to its next.
+
+    In the facts' order an invoice's lines of one code stand together: all of them with
+    the code's first product, then all with its second, and so on.
+    """
+    tasks = max(shuffle_partitions(groups.sparkSession), groups.count() // GROUPS_A_TASK + 1)
+    together = Window.partitionBy("invoice_no", "product_id")
+    ordered = (
+        groups.repartitionByRange(tasks, F.asc_nulls_first("invoice_no"), F.asc_nulls_first("product_id"))
+        .withColumn("place", F.row_number().over(together.orderBy(*FACT_ORDER[2:])) - 1)
+        .withColumn("step", F.count(F.lit(1)).over(together))
+        .withColumn("task", F.spark_partition_id())
+    )
+    schema = T.StructType([*ordered.schema.fields, T.StructField("before", T.LongType())])
+    placed = stored(ordered.mapInArrow(_facts_before, schema), "facts")
+    starts, running = {}, 1
+    for task, facts in sorted(placed.groupBy("task").agg(F.sum("members")).collect()):
+        starts[task] = running
+        running += facts
+    start_of = F.lit([starts.get(task, 0) for task in range(tasks)]).cast("array<bigint>")
+    first = F.get(start_of, F.col("task")) + F.col("before") - F.col("place") * (F.col("members") - 1)
+    return placed.select(first.alias("sales_id"), *FACT_ORDER, "members", "step")
+
+
+def grouped_facts(
     staging: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     times: DataFrame,
     full_key: bool = False,
 ) -> DataFrame:
-    """Staging lines joined to the dimension keys, before numbering."""
+    """One row for each staging line and matching customer, standing for the facts with every matching product.
+
+    The dimensions' keys follow their grain, so a code's products have consecutive keys:
+    ``product_id`` is the first of ``members``. The fact with the next product has a
+    sales_id that is ``step`` higher.
+    """
     st = staging.withColumn("_cust_no", customer_number("customerid"))
-    p = products.select(
-        F.col("product_id"), F.col("stock_code").alias("_p_code"), F.col("description").alias("_p_desc")
-    )
+    code = [F.col("stock_code").alias("_p_code"), *([F.col("description").alias("_p_desc")] if full_key else [])]
+    p = products.groupBy(*code).agg(F.min("product_id").alias("product_id"), F.count(F.lit(1)).alias("_products"))
     c = customers.select(
         F.col("customer_id"),
         F.col("customer_number").alias("_c_no"),
@@ -116,13 +160,16 @@ def fact_lines(
         .join(c, c_cond, "left")
         .join(t, st["invoicedate"] == t["_t_date"], "left")
     )
-    return joined.select(
-        F.col("invoiceno").alias("invoice_no"),
-        "product_id",
-        "customer_id",
-        "time_id",
-        "quantity",
-        F.col("unitprice").alias("unit_price"),
+    return _number_groups(
+        joined.select(
+            F.col("invoiceno").alias("invoice_no"),
+            "product_id",
+            "customer_id",
+            "time_id",
+            "quantity",
+            F.col("unitprice").alias("unit_price"),
+            F.coalesce("_products", F.lit(1)).alias("members"),
+        )
     )
 
 
@@ -134,13 +181,16 @@ def fact_sales(
     full_key: bool = False,
 ) -> DataFrame:
     """The sales fact with dense sales_id in (invoice_no, keys, quantity, price) order."""
-    return _number_facts(fact_lines(staging, customers, products, times, full_key))
+    groups = grouped_facts(staging, customers, products, times, full_key)
+    place = F.explode(F.sequence(F.lit(0), F.col("members") - 1)).alias("place")
+    moved = {"sales_id": F.col("sales_id") + F.col("place") * F.col("step"), "product_id": F.col("product_id") + F.col("place")}
+    return groups.select("*", place).withColumns(moved).select("sales_id", *FACT_ORDER)
 
 
 def star_join(
-    fact: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame
+    fact: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Wide sales rows: facts with all three keys, joined to their dimensions."""
+    """Wide sales rows: facts with all three keys, joined to their dimensions. ``carry`` names more columns to keep."""
     wide = (
         fact.join(products, "product_id", "inner")
         .join(customers, "customer_id", "inner")
@@ -160,5 +210,25 @@ def star_join(
         "year",
         "weekday",
         "country",
-    ).select(*WIDE_COLUMNS)
+        *carry,
+    ).select(*WIDE_COLUMNS, *carry)
+
+
+def product_groups(products: DataFrame) -> DataFrame:
+    """One row per stock code: its first product_id and the descriptions of its products, in the order of their keys."""
+    members = F.sort_array(F.collect_list(F.struct("product_id", "description")))
+    return products.groupBy("stock_code").agg(F.min("product_id").alias("product_id"), members["description"].alias("description"))
+
+
+def grouped_star_join(groups: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
+    """Wide rows of ``grouped_facts``: ``product_description`` lists the descriptions of all products of the group."""
+    return star_join(groups, customers, product_groups(products), times, carry=("product_id", "step"))
+
+
+def single_rows(grouped: DataFrame) -> DataFrame:
+    """The wide sales rows that grouped ones stand for."""
+    names = [c for c in grouped.columns if c not in ("product_id", "step", "product_description")]
+    rows = grouped.select(*names, "step", F.posexplode("product_description").alias("place", "product_description"))
+    moved = rows.withColumn("sales_id", F.col("sales_id") + F.col("place") * F.col("step"))
+    return moved.select(*WIDE_COLUMNS, *[c for c in names if c not in WIDE_COLUMNS])
 

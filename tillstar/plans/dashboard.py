@@ -3,7 +3,8 @@
 The analysis rows are the wide warehouse rows cleaned a second time (new
 limits over the joined rows) with line totals added. They are stored once as a
 table partitioned by year, so year filters prune whole partitions and every
-report reads the stored rows instead of redoing the joins and the trim.
+report reads the stored rows instead of redoing the joins and the trim. The
+products of an ambiguous code share one stored row, which names the first of them.
 """
 
 from __future__ import annotations
@@ -26,37 +27,30 @@ from tillstar.operators.models import (
     predict_linear,
     regression_scores,
 )
+from tillstar.operators.warehouse import product_groups, single_rows
 from tillstar.plans.warehouse_jobs import warehouse_for, write_table
 from tillstar.schemas import ANALYSIS_COLUMNS, EXPORT_COLUMNS
 from tillstar.sources.csv_io import read_sales_csv, write_sales_csv
 
 
-def analysis_rows(wide: DataFrame) -> DataFrame:
-    """Second cleaning pass over wide rows, plus total_price = quantity x unit_price."""
-    clean, _ = cleaning.clean_sales(wide, cleaning.WIDE)
-    return clean.withColumn("total_price", line_amount("quantity", "unit_price")).select(
-        *ANALYSIS_COLUMNS
-    )
-
-
-def store_analysis(wide: DataFrame, path: str) -> DataFrame:
-    """Write the analysis rows partitioned by year and return the stored table."""
-    write_table(analysis_rows(wide), path, partition_by=["year"])
-    return wide.sparkSession.read.parquet(path).select(*ANALYSIS_COLUMNS)
+def analysis_rows(grouped: DataFrame) -> DataFrame:
+    """Second cleaning pass over grouped wide rows, plus total_price = quantity x unit_price."""
+    clean, _ = cleaning.clean_sales(grouped, cleaning.WIDE, times=F.size("product_description"))
+    return clean.withColumn("total_price", line_amount("quantity", "unit_price"))
 
 
-_ANALYSIS: dict[tuple[str, str], str] = {}
+_ANALYSIS: dict[tuple[str, str], DataFrame] = {}
 
 
 def analysis_for(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored analysis rows of a data folder's warehouse, built once per session."""
     key = (spark.sparkContext.applicationId, data_dir)
+    wh = warehouse_for(spark, data_dir)
     if key not in _ANALYSIS:
-        wh = warehouse_for(spark, data_dir)
-        path = wh.path("analysis")
-        store_analysis(wh.wide(), path)
-        _ANALYSIS[key] = path
-    return spark.read.parquet(_ANALYSIS[key]).select(*ANALYSIS_COLUMNS)
+        rows = analysis_rows(wh.grouped_wide()).drop("product_description")
+        _ANALYSIS[key] = write_table(rows, wh.path("analysis"), partition_by=["year"])
+    names = product_groups(wh.table("dim_product")).select("product_id", F.col("description").alias("product_description"))
+    return single_rows(_ANALYSIS[key].join(names, "product_id")).select(*ANALYSIS_COLUMNS)
 
 
 def filtered(
@@ -174,8 +168,8 @@ def dashboard_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segmented(rows: DataFrame) -> DataFrame:
-    seg = kmeans_segments(rows, ["quantity", "unit_price", "total_price"])
-    return rows.join(seg, "sales_id").select("sales_id", "unit_price", "quantity", "cluster")
+    seg = kmeans_segments(rows, ["quantity", "unit_price", "total_price"], carry=["unit_price", "quantity"])
+    return seg.select("sales_id", "unit_price", "quantity", "cluster")
 
 
 def segmentation_chart(spark: SparkSession, data_dir: str) -> DataFrame:
