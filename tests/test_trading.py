@@ -95,3 +95,14 @@ def test_forecast_over_few_months(spark):
     found = forecast(("a", 0, 4), ("a", 1, 2), ("b", 1, 6), ("b", 3, 1))  # the third month is empty
     assert found["a"] == (dt.date(2025, 2, 1), 0.0, 0, 0.0)
     assert found["b"] == (dt.date(2025, 2, 1), pytest.approx(2.0), 0, pytest.approx(12.0))
+
+
+def test_pairs_are_exchanged_as_numbers(spark, monkeypatch):
+    from tillstar.operators import baskets
+
+    seen = []
+    monkeypatch.setattr(baskets, "pair_counts", lambda rows: seen.append(dict(rows.dtypes)) or pair_counts(rows))
+    rows = [(str(i), p, 1, None, 1.0, 1.0) for i, codes in enumerate(["éa", "éa", "Bz", "zB"]) for p in codes]
+    found = {(r["stock_code"], r["companion"], r["together"]) for r in companions(lines(spark, rows)).collect()}
+    assert found == {("é", "a", 2), ("a", "é", 2), ("B", "z", 2), ("z", "B", 2)}
+    assert seen == [{"invoice": "string", "product": "int"}]
