@@ -67,3 +67,19 @@ def test_chart_holds_the_predictions_and_their_range(spark):
     assert {i: (r["actual"], r["predicted"]) for i, r in chart.items()} == {r["sales_id"]: (r["actual"], r["predicted"]) for r in scored}
     actual = [r["actual"] for r in scored]
     assert {(r["range_lo"], r["range_hi"]) for r in chart.values()} == {(min(actual), max(actual))}
+
+
+def test_lowest_ids_of_crowded_points(spark):
+    """Made-up training rows: one point holds nearly all of them, others only a few."""
+    from tillstar.operators.neighbors import _lowest_ids
+
+    rows = spark.range(5000).selectExpr(
+        "cast(if(id % 500 = 3, id % 7, 1) as decimal(38,0)) u", "cast(2 as decimal(38,0)) v", "4999 - id id", "1.5d y"
+    )
+    points = {}
+    for r in rows.collect():
+        points.setdefault(r["u"], []).append(r["id"])
+    found = {}
+    for r in _lowest_ids(rows, 7).collect():
+        found.setdefault(r["u"], []).append(r["id"])
+    assert {u: sorted(ids) for u, ids in found.items()} == {u: sorted(ids)[:7] for u, ids in points.items()}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.session import materialize, shuffle_partitions
+from tillstar.session import materialize, shuffle_partitions, stored
 
 #: Leaves for each shuffle partition, and sampled points that a leaf is cut for.
 LEAVES_A_PARTITION, SAMPLES_A_LEAF = 16, 32
@@ -113,6 +113,20 @@ def _nearest(train: pa.Table, test: pa.Table, k: int, weights: Sequence[int]) ->
         yield near, reach
 
 
+def _lowest_ids(rows: DataFrame, k: int) -> DataFrame:
+    """The rows with the k lowest ids at each point (u, v).
+
+    Ids are dealt into groups; the k-th lowest of the groups' lowest ids bounds the
+    wanted ones, so of a crowded point few rows are left to be ranked.
+    """
+    group = F.pmod(F.hash("id"), F.lit(4 * k))
+    lowest = rows.groupBy("u", "v", group.alias("g")).agg(F.min("id").alias("id"))
+    bounds = lowest.groupBy("u", "v").agg(F.get(F.sort_array(F.collect_list("id")), F.lit(k - 1)).alias("last"))
+    near = rows.join(stored(bounds, "bounds"), ["u", "v"]).where(F.col("last").isNull() | (F.col("id") <= F.col("last")))
+    place = F.row_number().over(Window.partitionBy("u", "v").orderBy("id"))
+    return near.drop("last").withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
 def knn_regress(
     train: DataFrame,
     test: DataFrame,
@@ -134,12 +148,11 @@ def knn_regress(
     def point(df: DataFrame, *more: Column) -> DataFrame:
         return df.select(_cents(x1).alias("u"), _cents(x2).alias("v"), *more)
 
-    per_point = Window.partitionBy("u", "v").orderBy("id")
     rows = point(train, F.col(id_col).cast("long").alias("id"), F.col(label).cast("double").alias("y")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull()
     )
     # only the k lowest ids at a point can be chosen
-    kept = materialize(rows.withColumn("place", F.row_number().over(per_point)).where(F.col("place") <= k).drop("place"))
+    kept = materialize(_lowest_ids(rows, k))
     n = kept.count()
     if n < k:
         raise ValueError(f"k-nearest neighbours needs at least {k} training rows, got {n}")
@@ -187,4 +200,4 @@ def knn_regress(
     predicted = (
         first.union(second).groupBy("u", "v").agg(nearest.alias("nearest")).select("u", "v", (total / k).alias("predicted"))
     )
-    return asked.join(predicted, ["u", "v"], "left").select(id_col, "predicted")
+    return asked.join(stored(predicted, "predicted"), ["u", "v"], "left").select(id_col, "predicted")

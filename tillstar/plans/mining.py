@@ -16,7 +16,7 @@ from tillstar.operators import features
 from tillstar.operators.models import kmeans_segments, regression_scores
 from tillstar.operators.neighbors import knn_regress
 from tillstar.plans.warehouse_jobs import warehouse_for
-from tillstar.session import materialize
+from tillstar.session import materialize, stored
 
 KNN_NEIGHBOURS = 7
 
@@ -60,7 +60,8 @@ def knn_scored(spend: DataFrame, scaled: bool = False) -> DataFrame:
     their units do not matter. Squared differences are then weighted with the
     other feature's variance, which keeps distances whole numbers.
     """
-    rows = materialize(features.train_test_split(spend))
+    used = spend.select("sales_id", "unit_price", "total_spend", "quantity")
+    rows = stored(features.train_test_split(used), "split")
     weights = (1, 1)
     if scaled:
         price, total = (features.exact_spread(rows, c) or 1 for c in ("unit_price", "total_spend"))
