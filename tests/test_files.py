@@ -41,3 +41,14 @@ def test_a_long_field_is_read_whole():
 def test_one_hot_takes_any_number_of_categories(spark, n):
     df = spark.range(n).selectExpr("cast(id as string) k")
     assert len(features.one_hot(df, "k").columns) == n
+
+
+def test_csv_files_are_bounded(spark, scratch_dir, monkeypatch):
+    from tillstar.sources import csv_io
+
+    monkeypatch.setattr(csv_io, "ROWS_A_FILE", 10)
+    df = spark.range(0, 35, 1, 1).selectExpr("id", "concat('a\n', id) text")
+    path = csv_io.write_sales_csv(df, f"{scratch_dir}/bounded-csv")
+    back = csv_io.read_sales_csv(spark, path, df.schema)
+    assert sorted(back.collect()) == df.collect()
+    assert sorted(r["count"] for r in back.selectExpr("input_file_name() file").groupBy("file").count().collect()) == [5, 10, 10, 10]
