@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillstar.functions.scalar import positive
 from tillstar.operators.cleaning import complete
 from tillstar.schemas import LANDED_COLUMNS, LANDED_LINE_SCHEMA
-from tillstar.session import lasting_path, materialize, shuffle_partitions
+from tillstar.session import lasting_path, materialize, shuffle_partitions, stored
 from tillstar.sources.landed import read_landed_lines
 from tillstar.streaming.common import read_batches, run_to_completion, stream_table_file, write_batch
 
@@ -160,11 +160,16 @@ def newest_before(landings: DataFrame, buckets: int | None = None) -> DataFrame:
 def late_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     """Lines whose invoice time is more than 48 hours behind the newest earlier landing."""
     w = newest_before(landings)
-    joined = lines.where(F.col("InvoiceDate").isNotNull()).join(w, "ingested_at", "inner")
+    allowed = F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    # what is not late by the newest time of its whole landing hour needs no closer look; few lines are left
+    hour = F.date_trunc("hour", "ingested_at").alias("hour")
+    newest = stored(w.groupBy(hour).agg(F.max("w").alias("top")), "newest")
+    maybe = lines.withColumn("hour", hour).join(newest, "hour").where(F.col("InvoiceDate") < F.col("top") - allowed)
+    joined = maybe.select(*lines.columns).join(w, "ingested_at", "inner")
     lag = F.timestamp_diff("MICROSECOND", F.col("InvoiceDate"), F.col("w")) / F.lit(3_600_000_000.0)
     late = joined.where(
         F.col("w").isNotNull()
-        & (F.col("InvoiceDate") < F.col("w") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
+        & (F.col("InvoiceDate") < F.col("w") - allowed)
     )
     return late.select(*LANDED_COLUMNS, lag.alias("lag_hours"))
 
