@@ -53,3 +53,15 @@ def test_top_k_is_not_a_full_sort(spark):
     plan = reports.top_by_quantity(df, "product_description")._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan or "limit" in plan.lower()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_rows_are_told_apart_without_their_text(spark):
+    """Nulls in different columns are different rows; NaN equals NaN and 0.0 equals -0.0."""
+    from tillstar.operators.profiling import duplicate_count
+
+    nan = float("nan")
+    rows = [("a", None, 1.0), (None, "a", 1.0), (None, None, nan), (None, None, nan), ("b", "a", 0.0), ("b", "a", -0.0), ("b", "a", 0.0)]
+    found = duplicate_count(spark.createDataFrame(rows, "first string, second string, price double"), ["first", "second", "price"])
+    assert tuple(found.first()) == (3, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(second" not in plan and "hashpartitioning(first" not in plan

@@ -108,8 +108,12 @@ def duplicate_count(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) ->
 
     Grouping is a distributed aggregate with map-side combine, so even a
     group of copies holding a third of all rows costs one counter per task.
+    Rows are compared by 128 hash bits, which keeps a task's groups small.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in columns]).count()
+    values = [F.col(f"`{c}`") for c in columns]
+    # a hash passes over nulls, so where they are is hashed too
+    absent = [v.isNull() for v in values]
+    groups = df.groupBy(F.xxhash64(*values, *absent), F.xxhash64(F.lit(1), *absent, *reversed(values))).count()
     return groups.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
         F.count_if(F.col("count") > 1).cast("bigint").alias("duplicate_groups"),
