@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
 
@@ -113,3 +115,4 @@ def test_reports_on_products_build_no_facts(spark, scratch_dir):
     spark.read.parquet(f"{data_root()}/odd/invoice_lines.parquet").write.parquet(f"{data_dir}/invoice_lines.parquet")
     assert wj.dim_product_job(spark, data_dir).count()
     assert set(wj.warehouse_for(spark, data_dir).stored) == {"clean_lines", "staging", "dim_product"}
+    assert not (pathlib.Path(wj.warehouse_for(spark, data_dir).root.removeprefix("file:")) / "clean_lines").exists()
