@@ -6,6 +6,7 @@ import pathlib
 
 import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
+from pyspark.sql import DataFrameWriter
 
 from tillstar.plans import warehouse_jobs as wj
 from tillstar.plans import warehouse_sql as sql
@@ -116,3 +117,14 @@ def test_reports_on_products_build_no_facts(spark, scratch_dir):
     assert wj.dim_product_job(spark, data_dir).count()
     assert set(wj.warehouse_for(spark, data_dir).stored) == {"clean_lines", "staging", "dim_product"}
     assert not (pathlib.Path(wj.warehouse_for(spark, data_dir).root.removeprefix("file:")) / "clean_lines").exists()
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, scratch_dir, monkeypatch):
+    """Rows of 20 partitions, more than a task keeps files for, arrive as well; the session's setting is as before."""
+    name, during = wj.OPEN_FILES[0], []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **b: (during.append(int(spark.conf.get(name))), write(*a, **b))[1])
+    rows = spark.range(200).selectExpr("id", "cast(id % 20 as int) year")
+    table = wj.write_table(rows, f"{scratch_dir}/by-year", partition_by=["year"])
+    assert during[0] > 0 and spark.conf.get(name) == before
+    assert sorted(map(tuple, table.collect())) == [(i, i % 20) for i in range(200)]
