@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pathlib
 
+import pyarrow as pa
 import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
 from pyspark.sql import DataFrameWriter
@@ -119,6 +120,14 @@ def test_reports_on_products_build_no_facts(spark, scratch_dir):
     assert not (pathlib.Path(wj.warehouse_for(spark, data_dir).root.removeprefix("file:")) / "clean_lines").exists()
 
 
+def test_running_count_of_facts_goes_on_from_batch_to_batch():
+    """Made-up groups of one to four facts; only their sizes are handed over."""
+    from tillstar.operators.warehouse import _running_before
+
+    batches = [pa.array([1, 4], pa.int64()), pa.array([], pa.int64()), pa.array([2, 1], pa.int64())]
+    assert [b.to_pylist() for b in _running_before(iter(batches))] == [[0, 1], [], [5, 7]]
+
+
 def test_partitioned_tables_are_written_without_sorting(spark, scratch_dir, monkeypatch):
     """Rows of 20 partitions, more than a task keeps files for, arrive as well; the session's setting is as before."""
     name, during = wj.OPEN_FILES[0], []

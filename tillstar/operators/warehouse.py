@@ -15,7 +15,7 @@ products of a line's code, and become single rows only when they are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -94,15 +94,19 @@ def dim_time(staging: DataFrame) -> DataFrame:
     )
 
 
-def _facts_before(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the number of facts that the task's earlier groups stand for."""
+def _running_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each group of a task, the number of facts that the task's earlier groups stand for."""
     total = 0
-    for batch in batches:
-        ends = total + np.cumsum(np.asarray(batch.column("members")))
-        yield batch.append_column("before", pa.array(ends - np.asarray(batch.column("members")), pa.int64()))
+    for members in batches:
+        ends = total + np.cumsum(np.asarray(members))
+        yield pa.array(ends - np.asarray(members), pa.int64())
         total = int(ends[-1]) if len(ends) else total
 
 
+#: Takes the groups' ``members``, so that no other column leaves the JVM.
+_facts_before = F.arrow_udf(_running_before, T.LongType()).asNondeterministic()
+
+
 def _number_groups(groups: DataFrame) -> DataFrame:
     """Adds ``sales_id``, the group's first one, and ``step``, the distance to its next.
 
@@ -117,8 +121,7 @@ def _number_groups(groups: DataFrame) -> DataFrame:
         .withColumn("step", F.count(F.lit(1)).over(together))
         .withColumn("task", F.spark_partition_id())
     )
-    schema = T.StructType([*ordered.schema.fields, T.StructField("before", T.LongType())])
-    placed = stored(ordered.mapInArrow(_facts_before, schema), "facts")
+    placed = stored(ordered.withColumn("before", _facts_before("members")), "facts")
     starts, running = {}, 1
     for task, facts in sorted(placed.groupBy("task").agg(F.sum("members")).collect()):
         starts[task] = running
