@@ -151,6 +151,16 @@ def test_split_looks_closer_where_many_hashes_share_a_prefix(spark, monkeypatch)
     assert {r[0] for r in split.where("is_test").collect()} == set(by_hash[:200])
 
 
+def test_stored_split_works_its_rows_out_once(spark):
+    """Made-up rows that change each time they are worked out; one has no id."""
+    rows = spark.range(1, 1001).select(F.when(F.col("id") < 1000, F.col("id")).alias("sales_id"), F.uuid().alias("value"))
+    split = features.train_test_split(rows, store=True)
+    assert sorted(split.where("is_test").collect()) == sorted(split.where("is_test").collect())
+    by_hash = sorted(range(1, 1000), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    assert {r["sales_id"] for r in split.where("is_test").collect()} == set(by_hash[:200])
+    assert split.count() == 1000 and split.columns == ["sales_id", "value", "is_test"]
+
+
 def test_standardize_population_deviation(spark):
     rows = [(i, 1.0, float(i)) for i in range(1, 9)] + [(9, 5.0, 5.0), (10, 1.0, 100.0)]
     df = spark.createDataFrame(rows, "id long, a double, b double")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import line_amount
+from tillstar.session import stored
 
 # Hash digits added at each step of the search for the split threshold: 65,536 counts at most.
 SPLIT_DIGITS = 4
@@ -25,40 +26,51 @@ def test_row_count(n: int, test_size: float) -> int:
     return math.ceil(Fraction(str(test_size)) * n)
 
 
-def _split_threshold(keyed: DataFrame, t: int) -> str:
-    """The hash prefix up to which exactly the t smallest hashes lie.
+def _split_threshold(rows: DataFrame, hashed: Column, test_size: float) -> str | None:
+    """The hash prefix up to which exactly the test rows lie, or None without test rows.
 
-    Rows are counted per prefix, and the prefix holding rank t is looked at more
-    closely until it ends there. Only counts reach the driver. Rows repeated
+    Rows are counted per prefix, and the prefix holding the last test row is looked
+    at more closely until it ends there. Only counts reach the driver. Rows repeated
     under one id share a hash and stay together.
     """
+    counts = rows.groupBy(F.col("_start").alias("p")).count().orderBy("p").collect()
+    t = test_row_count(sum(row["count"] for row in counts), test_size)
+    if t <= 0:
+        return None
     prefix, below = "", 0
-    while len(prefix) < 32:
-        longer = F.substring("_h", 1, len(prefix) + SPLIT_DIGITS).alias("p")
-        for row in keyed.where(F.col("_h").startswith(prefix)).groupBy(longer).count().orderBy("p").collect():
+    while True:
+        for row in counts:
+            if row["p"] is None:  # without an id
+                continue
             prefix = row["p"]
             if below + row["count"] >= t:
                 break
             below += row["count"]
-        if below + row["count"] == t:
-            break
-    return prefix
+        if below + row["count"] == t or len(prefix) >= 32:
+            return prefix
+        near = rows.where((F.col("_start") == prefix[:SPLIT_DIGITS]) & hashed.startswith(prefix))
+        counts = near.groupBy(F.substring(hashed, 1, len(prefix) + SPLIT_DIGITS).alias("p")).count().orderBy("p").collect()
 
 
 def train_test_split(
-    df: DataFrame, id_col: str = "sales_id", test_size: float = 0.2, seed: int = 42
+    df: DataFrame, id_col: str = "sales_id", test_size: float = 0.2, seed: int = 42, store: bool = False
 ) -> DataFrame:
     """Add ``is_test``: the ceil(test_size*n) rows with the smallest (MD5, id) are test.
 
     Membership depends only on ids and the seed, never on row order or partitioning.
+    ``store`` keeps the rows as a table before they are counted, so that what they are
+    derived from is computed once. Whole hashes are only needed near the threshold.
     """
-    keyed = df.withColumn("_h", split_hash(id_col, seed))
-    n = keyed.count()
-    t = test_row_count(n, test_size)
-    if t <= 0:
-        return keyed.withColumn("is_test", F.lit(False)).drop("_h")
-    last = _split_threshold(keyed, t)
-    return keyed.withColumn("is_test", F.substring("_h", 1, len(last)) <= last).drop("_h")
+    hashed = split_hash(id_col, seed)
+    rows = df.withColumn("_start", F.substring(hashed, 1, SPLIT_DIGITS))
+    if store:
+        rows = stored(rows, "split")
+    last = _split_threshold(rows, hashed, test_size)
+    if last is None:
+        return rows.withColumn("is_test", F.lit(False)).drop("_start")
+    edge = F.lit(last[:SPLIT_DIGITS])
+    is_test = (F.col("_start") < edge) | ((F.col("_start") == edge) & (F.substring(hashed, 1, len(last)) <= last))
+    return rows.withColumn("is_test", is_test).drop("_start")
 
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
@@ -82,14 +94,19 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataF
 
 
 def exact_spread(df: DataFrame, col: str) -> int:
-    """The population variance of a decimal column in cents, times the square of the number of rows: a whole number."""
+    """The population variance of a decimal column in cents, times the square of the number of rows: a whole number.
+
+    Amounts repeat, so each is worked out once and counts as often as it occurs.
+    """
     x = (F.col(col) * 100).cast("decimal(38,0)")
     part = F.lit(10**9).cast("decimal(38,0)")
-    rows = df.select(x.alias("x")).na.drop().withColumn("low", F.col("x") % part)
+    times = F.col("times")
+    rows = df.groupBy(col).agg(F.count(F.lit(1)).alias("times")).select(x.alias("x"), "times").na.drop().withColumn("low", F.col("x") % part)
     rows = rows.withColumn("high", ((F.col("x") - F.col("low")) / part).cast("decimal(19,0)"))
     low = F.col("low").cast("decimal(10,0)")  # squares of parts fit where those of the whole would not
     n, total, high, mixed, small = rows.agg(
-        F.count("x"), F.sum("x"), F.sum(F.col("high") * F.col("high")), F.sum(F.col("high") * low), F.sum(low * low)
+        F.sum("times"),
+        *[F.sum(v.cast("decimal(38,0)") * times) for v in (F.col("x"), F.col("high") * F.col("high"), F.col("high") * low, low * low)],
     ).first()
     if not n:
         return 0

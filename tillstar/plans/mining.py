@@ -16,7 +16,7 @@ from tillstar.operators import features
 from tillstar.operators.models import kmeans_segments, regression_scores
 from tillstar.operators.neighbors import knn_regress
 from tillstar.plans.warehouse_jobs import warehouse_for
-from tillstar.session import materialize, stored
+from tillstar.session import materialize
 
 KNN_NEIGHBOURS = 7
 
@@ -61,7 +61,7 @@ def knn_scored(spend: DataFrame, scaled: bool = False) -> DataFrame:
     other feature's variance, which keeps distances whole numbers.
     """
     used = spend.select("sales_id", "unit_price", "total_spend", "quantity")
-    rows = stored(features.train_test_split(used), "split")
+    rows = features.train_test_split(used, store=True)
     weights = (1, 1)
     if scaled:
         price, total = (features.exact_spread(rows, c) or 1 for c in ("unit_price", "total_spend"))
