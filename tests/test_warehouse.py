@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from conftest import assert_same_multiset, data_root, rows_of_duckdb, rows_of_spark
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tillstar.plans import warehouse_jobs as wj
 from tillstar.plans import warehouse_sql as sql
@@ -112,6 +113,22 @@ def test_facts_are_numbered_in_their_order(spark):
     assert sorted(r["sales_id"] for r in facts) == list(range(1, len(facts) + 1))
 
 
+def test_facts_are_not_joined_to_be_counted(spark, monkeypatch):
+    from tillstar.operators import warehouse as wh
+
+    staging = spark.createDataFrame(
+        [("1", "A", "red", 1, None, None, 7, "France"), ("1", "A", "blue", 1, None, None, 7, "Spain")],
+        "invoiceno string, stockcode string, description string, quantity int, invoicedate timestamp_ntz, "
+        "unitprice decimal(10,2), customerid int, country string",
+    ).withColumn("customerid", F.col("customerid").cast("decimal(38,18)"))
+    dimensions = wh.dim_customer(staging), wh.dim_product(staging), wh.dim_time(staging)
+    counted, count = [], type(staging).count
+    monkeypatch.setattr(type(staging), "count", lambda df: (counted.append(df.columns), count(df))[1])
+    facts = wh.fact_sales(staging, *dimensions).collect()
+    assert counted == [staging.columns]
+    assert sorted(r["sales_id"] for r in facts) == list(range(1, 9))
+
+
 def test_reports_on_products_build_no_facts(spark, scratch_dir):
     data_dir = f"{scratch_dir}/products-only"
     spark.read.parquet(f"{data_root()}/odd/invoice_lines.parquet").write.parquet(f"{data_dir}/invoice_lines.parquet")

@@ -34,8 +34,8 @@ from tillstar.operators.keys import add_dense_key
 from tillstar.schemas import FACT_ORDER, WIDE_COLUMNS
 from tillstar.session import shuffle_partitions, stored
 
-#: Fact groups that are sorted and numbered in one task.
-GROUPS_A_TASK = 2_000_000
+#: Staging lines whose facts are sorted and numbered in one task.
+LINES_A_TASK = 1_000_000
 
 
 def stage_lines(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -107,18 +107,20 @@ def _running_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 _facts_before = F.arrow_udf(_running_before, T.LongType()).asNondeterministic()
 
 
-def _number_groups(groups: DataFrame) -> DataFrame:
+def _number_groups(groups: DataFrame, lines: int) -> DataFrame:
     """Adds ``sales_id``, the group's first one, and ``step``, the distance to its next.
 
     In the facts' order an invoice's lines of one code stand together: all of them with
-    the code's first product, then all with its second, and so on.
+    the code's first product, then all with its second, and so on. ``lines`` is the number of staging lines behind the groups.
     """
-    tasks = max(shuffle_partitions(groups.sparkSession), groups.count() // GROUPS_A_TASK + 1)
-    together = Window.partitionBy("invoice_no", "product_id")
+    tasks = max(shuffle_partitions(groups.sparkSession), lines // LINES_A_TASK + 1)
+    together = Window.partitionBy("invoice_no", "product_id").orderBy(*FACT_ORDER[2:])
+    # ordered as the places are, so that one pass over the rows finds both
+    whole = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = (
         groups.repartitionByRange(tasks, F.asc_nulls_first("invoice_no"), F.asc_nulls_first("product_id"))
-        .withColumn("place", F.row_number().over(together.orderBy(*FACT_ORDER[2:])) - 1)
-        .withColumn("step", F.count(F.lit(1)).over(together))
+        .withColumn("place", F.row_number().over(together) - 1)
+        .withColumn("step", F.count(F.lit(1)).over(whole))
         .withColumn("task", F.spark_partition_id())
     )
     placed = stored(ordered.withColumn("before", _facts_before("members")), "facts")
@@ -172,7 +174,8 @@ def grouped_facts(
             "quantity",
             F.col("unitprice").alias("unit_price"),
             F.coalesce("_products", F.lit(1)).alias("members"),
-        )
+        ),
+        staging.count(),
     )
 
 
