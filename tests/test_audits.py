@@ -65,3 +65,15 @@ def test_repeated_rows_are_told_apart_without_their_text(spark):
     assert tuple(found.first()) == (3, 2)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(second" not in plan and "hashpartitioning(first" not in plan
+
+
+def test_repeated_rows_are_dealt_to_small_tasks(spark, monkeypatch):
+    """Made-up rows: one comes 300 times, 200 are single."""
+    from tillstar.operators import profiling
+
+    rows = spark.range(500).selectExpr("if(id < 300, null, id) number", "'x' text")
+    dealt, repartition = [], type(rows).repartition
+    monkeypatch.setattr(profiling, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(type(rows), "repartition", lambda df, n, *by: (dealt.append(n), repartition(df, n, *by))[1])
+    assert tuple(profiling.duplicate_count(rows, ["number", "text"]).first()) == (299, 1)
+    assert dealt == [51]

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from tillstar.operators.quantiles import column_quantiles
 from tillstar.schemas import BUSINESS_COLUMNS
+from tillstar.session import shuffle_partitions
+
+#: Rows among which one task looks for copies.
+ROWS_A_TASK = 3_000_000
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -108,12 +112,18 @@ def duplicate_count(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) ->
 
     Grouping is a distributed aggregate with map-side combine, so even a
     group of copies holding a third of all rows costs one counter per task.
-    Rows are compared by 128 hash bits, which keeps a task's groups small.
+    Rows are compared by 128 hash bits, and dealt out evenly first, so a task holds
+    few groups however long the files are.
     """
     values = [F.col(f"`{c}`") for c in columns]
     # a hash passes over nulls, so where they are is hashed too
     absent = [v.isNull() for v in values]
-    groups = df.groupBy(F.xxhash64(*values, *absent), F.xxhash64(F.lit(1), *absent, *reversed(values))).count()
+    hashes = df.select(
+        F.xxhash64(*values, *absent).alias("a"), F.xxhash64(F.lit(1), *absent, *reversed(values)).alias("b"),
+        F.spark_partition_id().alias("origin"),  # copies from different files go to different tasks
+    )
+    tasks = max(shuffle_partitions(df.sparkSession), df.count() // ROWS_A_TASK + 1)
+    groups = hashes.repartition(tasks, "a", "origin").groupBy("a", "b").count()
     return groups.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
         F.count_if(F.col("count") > 1).cast("bigint").alias("duplicate_groups"),
