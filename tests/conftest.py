@@ -43,6 +43,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Every table counts as too large to be copied to the executors, unless the code asks for it."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tillstar-out-", dir="/tmp")

@@ -113,6 +113,36 @@ def test_facts_are_numbered_in_their_order(spark):
     assert sorted(r["sales_id"] for r in facts) == list(range(1, len(facts) + 1))
 
 
+def _ambiguous_lines(spark):
+    """Made-up staging lines with ambiguous codes and customers and missing dates."""
+    return spark.range(60).selectExpr(
+        "cast(id % 9 as string) invoiceno", "cast(id % 5 as string) stockcode", "cast(id % 7 as string) description",
+        "cast(id % 3 as int) quantity", "if(id % 4 = 0, null, timestamp_ntz'2025-01-06 10:00:00' + make_dt_interval(0, id % 30)) invoicedate",
+        "cast(1.5 as decimal(10,2)) unitprice", "cast(id % 6 as decimal(38,18)) customerid", "if(id % 12 < 6, 'France', 'Spain') country",
+    )
+
+
+def test_wide_rows_are_joined_without_shuffling_lines(spark, no_small_tables):
+    from tillstar.operators import warehouse as wh
+
+    staging = _ambiguous_lines(spark)
+    customers, products, times = wh.dim_customer(staging), wh.dim_product(staging), wh.dim_time(staging)
+    wide = wh.single_rows(wh.grouped_star_join(wh.grouped_facts(staging, customers, products), customers, products, times))
+    assert "SortMergeJoin" not in wide._jdf.queryExecution().executedPlan().toString()
+    single = wh.star_join(wh.fact_sales(staging, customers, products, times), customers, products, times)
+    assert_same_multiset(rows_of_spark(wide), rows_of_spark(single))
+
+
+def test_facts_are_the_same_with_large_dimensions(spark, monkeypatch):
+    from tillstar.operators import warehouse as wh
+
+    staging = _ambiguous_lines(spark)
+    dimensions = wh.dim_customer(staging), wh.dim_product(staging), wh.dim_time(staging)
+    copied = rows_of_spark(wh.fact_sales(staging, *dimensions))
+    monkeypatch.setattr(wh, "COPIED_MEMBERS", 0)
+    assert_same_multiset(rows_of_spark(wh.fact_sales(staging, *dimensions)), copied)
+
+
 def test_facts_are_not_joined_to_be_counted(spark, monkeypatch):
     from tillstar.operators import warehouse as wh
 

@@ -4,9 +4,9 @@ Dimensions are distinct members of their grain with dense keys in grain order.
 The fact looks products up by stock code alone and customers by number alone,
 so a code with two descriptions or a customer with two countries multiplies
 the line; ``fact_sales_full_key`` is the opt-in correction that matches the
-whole grain. Joins are plain equi-joins: Spark broadcasts a dimension only when
-its measured size is under the broadcast threshold and otherwise shuffles;
-dim_time grows with the data, so nothing is forced.
+whole grain. Lines and facts far outnumber customers and products, which are therefore
+copied to every executor, up to ``COPIED_MEMBERS`` of them. Invoice times grow with the
+data, so wide rows look up their day, and only the fact table looks up single times.
 
 Facts outnumber staging lines many times over, because most codes have several
 descriptions. They are therefore joined and numbered as groups, one for all
@@ -37,6 +37,15 @@ from tillstar.session import shuffle_partitions, stored
 #: Staging lines whose facts are sorted and numbered in one task.
 LINES_A_TASK = 1_000_000
 
+#: Dimensions of up to so many members are copied to every executor; for larger ones, the rows that look them up are shuffled.
+COPIED_MEMBERS = 2_000_000
+
+
+def copied_if_small(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Marks ``rows`` of a dimension to be copied if it is small enough. Its keys are dense, so the largest one tells."""
+    members = dimension.agg(F.max(key)).first()[0] or 0
+    return F.broadcast(rows) if members <= COPIED_MEMBERS else rows
+
 
 def stage_lines(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows from clean lines: lower-case names, cents, exact ids.
@@ -103,6 +112,9 @@ def _running_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         total = int(ends[-1]) if len(ends) else total
 
 
+#: ``FACT_ORDER`` before times are looked up.
+GROUP_ORDER = ["invoice_date" if name == "time_id" else name for name in FACT_ORDER]
+
 #: Takes the groups' ``members``, so that no other column leaves the JVM.
 _facts_before = F.arrow_udf(_running_before, T.LongType()).asNondeterministic()
 
@@ -114,7 +126,7 @@ def _number_groups(groups: DataFrame, lines: int) -> DataFrame:
     the code's first product, then all with its second, and so on. ``lines`` is the number of staging lines behind the groups.
     """
     tasks = max(shuffle_partitions(groups.sparkSession), lines // LINES_A_TASK + 1)
-    together = Window.partitionBy("invoice_no", "product_id").orderBy(*FACT_ORDER[2:])
+    together = Window.partitionBy("invoice_no", "product_id").orderBy(*GROUP_ORDER[2:])
     # ordered as the places are, so that one pass over the rows finds both
     whole = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = (
@@ -130,21 +142,15 @@ def _number_groups(groups: DataFrame, lines: int) -> DataFrame:
         running += facts
     start_of = F.lit([starts.get(task, 0) for task in range(tasks)]).cast("array<bigint>")
     first = F.get(start_of, F.col("task")) + F.col("before") - F.col("place") * (F.col("members") - 1)
-    return placed.select(first.alias("sales_id"), *FACT_ORDER, "members", "step")
+    return placed.select(first.alias("sales_id"), *GROUP_ORDER, "members", "step")
 
 
-def grouped_facts(
-    staging: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    times: DataFrame,
-    full_key: bool = False,
-) -> DataFrame:
+def grouped_facts(staging: DataFrame, customers: DataFrame, products: DataFrame, full_key: bool = False) -> DataFrame:
     """One row for each staging line and matching customer, standing for the facts with every matching product.
 
     The dimensions' keys follow their grain, so a code's products have consecutive keys:
     ``product_id`` is the first of ``members``. The fact with the next product has a
-    sales_id that is ``step`` higher.
+    sales_id that is ``step`` higher. Times' keys follow the invoice date, which stands for them here.
     """
     st = staging.withColumn("_cust_no", customer_number("customerid"))
     code = [F.col("stock_code").alias("_p_code"), *([F.col("description").alias("_p_desc")] if full_key else [])]
@@ -154,23 +160,18 @@ def grouped_facts(
         F.col("customer_number").alias("_c_no"),
         F.col("country").alias("_c_country"),
     )
-    t = times.select(F.col("time_id"), F.col("invoice_date").alias("_t_date"))
     p_cond = st["stockcode"] == p["_p_code"]
     c_cond = st["_cust_no"] == c["_c_no"]
     if full_key:
         p_cond = p_cond & st["description"].eqNullSafe(p["_p_desc"])
         c_cond = c_cond & st["country"].eqNullSafe(c["_c_country"])
-    joined = (
-        st.join(p, p_cond, "left")
-        .join(c, c_cond, "left")
-        .join(t, st["invoicedate"] == t["_t_date"], "left")
-    )
+    joined = st.join(copied_if_small(p, products, "product_id"), p_cond, "left").join(copied_if_small(c, customers, "customer_id"), c_cond, "left")
     return _number_groups(
         joined.select(
             F.col("invoiceno").alias("invoice_no"),
             "product_id",
             "customer_id",
-            "time_id",
+            F.col("invoicedate").alias("invoice_date"),
             "quantity",
             F.col("unitprice").alias("unit_price"),
             F.coalesce("_products", F.lit(1)).alias("members"),
@@ -179,6 +180,18 @@ def grouped_facts(
     )
 
 
+def _with_time_id(groups: DataFrame, times: DataFrame) -> DataFrame:
+    """Adds ``time_id``, null without an invoice date. With many times, groups are dealt to tasks of a fixed size by their date."""
+    known = times.select("invoice_date", "time_id")
+    copied = copied_if_small(known, times, "time_id")
+    if copied is not known:
+        return groups.join(copied, "invoice_date", "left")
+    tasks = max(shuffle_partitions(groups.sparkSession), groups.count() // LINES_A_TASK + 1)
+    dated = groups.where(F.col("invoice_date").isNotNull()).repartition(tasks, "invoice_date").join(known, "invoice_date", "left")
+    undated = groups.where(F.col("invoice_date").isNull()).withColumn("time_id", F.lit(None).cast("long"))
+    return dated.unionByName(undated)
+
+
 def fact_sales(
     staging: DataFrame,
     customers: DataFrame,
@@ -187,20 +200,25 @@ def fact_sales(
     full_key: bool = False,
 ) -> DataFrame:
     """The sales fact with dense sales_id in (invoice_no, keys, quantity, price) order."""
-    groups = grouped_facts(staging, customers, products, times, full_key)
+    groups = _with_time_id(grouped_facts(staging, customers, products, full_key), times)
     place = F.explode(F.sequence(F.lit(0), F.col("members") - 1)).alias("place")
     moved = {"sales_id": F.col("sales_id") + F.col("place") * F.col("step"), "product_id": F.col("product_id") + F.col("place")}
     return groups.select("*", place).withColumns(moved).select("sales_id", *FACT_ORDER)
 
 
 def star_join(
-    fact: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame, carry: Sequence[str] = ()
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    times: DataFrame,
+    carry: Sequence[str] = (),
+    time_key: str = "time_id",
 ) -> DataFrame:
     """Wide sales rows: facts with all three keys, joined to their dimensions. ``carry`` names more columns to keep."""
     wide = (
         fact.join(products, "product_id", "inner")
         .join(customers, "customer_id", "inner")
-        .join(times, "time_id", "inner")
+        .join(times, time_key, "inner")
     )
     return wide.select(
         "sales_id",
@@ -223,12 +241,21 @@ def star_join(
 def product_groups(products: DataFrame) -> DataFrame:
     """One row per stock code: its first product_id and the descriptions of its products, in the order of their keys."""
     members = F.sort_array(F.collect_list(F.struct("product_id", "description")))
-    return products.groupBy("stock_code").agg(F.min("product_id").alias("product_id"), members["description"].alias("description"))
+    groups = products.groupBy("stock_code").agg(F.min("product_id").alias("product_id"), members["description"].alias("description"))
+    return copied_if_small(groups, products, "product_id")
+
+
+def invoice_days(times: DataFrame) -> DataFrame:
+    """One row per day that has invoice times, with the calendar parts that these share."""
+    parts = ("day", "month", "year", "weekday")
+    return times.groupBy(F.to_date("invoice_date").alias("invoice_day")).agg(*[F.min(c).alias(c) for c in parts])
 
 
 def grouped_star_join(groups: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
     """Wide rows of ``grouped_facts``: ``product_description`` lists the descriptions of all products of the group."""
-    return star_join(groups, customers, product_groups(products), times, carry=("product_id", "step"))
+    dated = groups.withColumn("invoice_day", F.to_date("invoice_date"))
+    near = copied_if_small(customers, customers, "customer_id"), product_groups(products), F.broadcast(invoice_days(times))
+    return star_join(dated, *near, carry=("product_id", "step"), time_key="invoice_day")
 
 
 def single_rows(grouped: DataFrame) -> DataFrame:
