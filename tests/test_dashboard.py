@@ -49,6 +49,11 @@ def test_job_matches_reference_sql(spark, warehouse_views, dataset, job, referen
     assert_same_multiset(got, want)
 
 
+def test_analysis_rows_are_named_without_shuffling_them(spark, no_small_tables):
+    plan = db.dashboard_load_analysis(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_kpi_text_formats(spark):
     data_dir = f"{data_root()}/sf0.01"
     kpis = db.dashboard_overview_kpis(spark, data_dir).first()
