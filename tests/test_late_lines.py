@@ -12,7 +12,7 @@ from tillstar.streaming import lines
 
 
 def test_late_lines_equal_a_full_comparison(spark, monkeypatch):
-    """Made-up landings, many within one hour; only lines that may be late are compared with single landings."""
+    """Made-up landings, many within one day; only lines that may be late are compared with single landings."""
     rng = random.Random(3)
     start = dt.datetime(2025, 3, 1)
     landed = [start + dt.timedelta(minutes=rng.randrange(6000)) for _ in range(400)]
@@ -30,4 +30,12 @@ def test_late_lines_equal_a_full_comparison(spark, monkeypatch):
         if day and newest and day < newest - dt.timedelta(hours=48):
             want.add(str(i))
     assert want and {r["InvoiceNo"] for r in found.collect()} == want
-    assert stored[0].count() == len({at.replace(minute=0) for at in landed})
+    assert stored[0].count() == len({at.date() for at in landed})
+
+
+def test_lines_that_cannot_be_late_are_not_shuffled(spark, no_small_tables):
+    """The only join that sorts its rows is the one of the few lines left with single landings."""
+    df = spark.createDataFrame([], LANDED_LINE_SCHEMA)
+    found = lines.late_lines(df.union(df), df.select("ingested_at", F.col("InvoiceDate").alias("newest")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.split("Initial Plan")[0].count("SortMergeJoin") == 1

@@ -161,10 +161,11 @@ def late_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     """Lines whose invoice time is more than 48 hours behind the newest earlier landing."""
     w = newest_before(landings)
     allowed = F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    # what is not late by the newest time of its whole landing hour needs no closer look; few lines are left
-    hour = F.date_trunc("hour", "ingested_at").alias("hour")
-    newest = stored(w.groupBy(hour).agg(F.max("w").alias("top")), "newest")
-    maybe = lines.withColumn("hour", hour).join(newest, "hour").where(F.col("InvoiceDate") < F.col("top") - allowed)
+    # what is not late by the newest time of its whole landing day needs no closer look; few lines are left. Days are
+    # few enough to be copied to every executor however long the history is, so the other lines are not shuffled
+    day = F.to_date("ingested_at").alias("landed_on")
+    newest = stored(w.groupBy(day).agg(F.max("w").alias("top")), "newest")
+    maybe = lines.withColumn("landed_on", day).join(F.broadcast(newest), "landed_on").where(F.col("InvoiceDate") < F.col("top") - allowed)
     joined = maybe.select(*lines.columns).join(w, "ingested_at", "inner")
     lag = F.timestamp_diff("MICROSECOND", F.col("InvoiceDate"), F.col("w")) / F.lit(3_600_000_000.0)
     late = joined.where(
