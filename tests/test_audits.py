@@ -41,6 +41,18 @@ def test_column_limits_audit_names_each_column(spark):
     }
 
 
+def test_ambiguous_keys_are_counted_without_sorting(spark, no_small_tables):
+    """Members, staged lines and facts of each key meet in one aggregation, not in joins that hold every key again."""
+    staging = spark.createDataFrame([("A", 7), ("A", 7), ("B", 8), (None, None)], "stockcode string, customerid int")
+    staging = staging.withColumn("customerid", staging["customerid"].cast("decimal(38,18)"))
+    products = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "product_id long, stock_code string")
+    customers = spark.createDataFrame([(1, 7), (2, 8), (3, 8)], "customer_id long, customer_number long")
+    fact = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, 1), (3, 2), (3, 3), (None, None)], "product_id long, customer_id long")
+    found = audits.ambiguous_dimension_keys(staging, products, customers, fact)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("customer", "8", 2, 1, 2), ("product", "A", 2, 2, 4)]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     lines = read_landed_lines(spark, f"{data_root()}/sf0.001")
     plan = lines.where("Quantity > 0").select("Country", "Quantity")._jdf.queryExecution().executedPlan().toString()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.scalar import customer_number, line_amount
+from tillstar.operators.warehouse import copied_if_small
 from tillstar.schemas import COUNTRY_MAX_LENGTH, INVOICE_NO_MAX_LENGTH, STOCK_CODE_MAX_LENGTH
 
 
@@ -87,58 +88,29 @@ def column_limits_audit(raw: DataFrame) -> DataFrame:
 def ambiguous_dimension_keys(
     staging: DataFrame, products: DataFrame, customers: DataFrame, fact: DataFrame
 ) -> DataFrame:
-    """Lookup keys with several dimension members, their staged lines and fact rows."""
-    prod_keys = (
-        products.groupBy("stock_code").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-    )
-    prod_lines = (
-        staging.where(F.col("stockcode").isNotNull())
-        .groupBy(F.col("stockcode").alias("stock_code"))
-        .agg(F.count(F.lit(1)).alias("staged_lines"))
-    )
-    prod_facts = (
-        fact.where(F.col("product_id").isNotNull())
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(products.select("product_id", "stock_code"), "product_id")
-        .groupBy("stock_code").agg(F.sum("n").alias("fact_rows"))
-    )
-    products_out = (
-        prod_keys.join(prod_lines, "stock_code", "left")
-        .join(prod_facts, "stock_code", "left")
-        .select(
-            F.lit("product").alias("kind"),
-            F.col("stock_code").alias("lookup_key"),
-            F.col("members").cast("bigint").alias("members"),
-            F.coalesce(F.col("staged_lines"), F.lit(0)).cast("bigint").alias("staged_lines"),
-            F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
-        )
-    )
-    cust_keys = (
-        customers.groupBy("customer_number").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-    )
-    cust_lines = (
-        staging.where(F.col("customerid").isNotNull())
-        .groupBy(customer_number("customerid").alias("customer_number"))
-        .agg(F.count(F.lit(1)).alias("staged_lines"))
-    )
-    cust_facts = (
-        fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(customers.select("customer_id", "customer_number"), "customer_id")
-        .groupBy("customer_number").agg(F.sum("n").alias("fact_rows"))
-    )
-    customers_out = (
-        cust_keys.join(cust_lines, "customer_number", "left")
-        .join(cust_facts, "customer_number", "left")
-        .select(
-            F.lit("customer").alias("kind"),
-            F.col("customer_number").cast("string").alias("lookup_key"),
-            F.col("members").cast("bigint").alias("members"),
-            F.coalesce(F.col("staged_lines"), F.lit(0)).cast("bigint").alias("staged_lines"),
-            F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
-        )
+    """Lookup keys with several dimension members, their staged lines and fact rows.
+
+    Members, lines and facts are counted together by one aggregation, so a task holds its keys once.
+    """
+
+    def counts(kind: str, dimension: DataFrame, id_col: str, key: str, line_keys: DataFrame) -> DataFrame:
+        def listed(rows: DataFrame, members: int | str = 0, lines: int | str = 0, facts: int | str = 0) -> DataFrame:
+            numbers = zip(("members", "staged_lines", "fact_rows"), (members, lines, facts))
+            cells = [(F.col(n) if isinstance(n, str) else F.lit(n)).cast("bigint").alias(name) for name, n in numbers]
+            return rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("lookup_key"), *cells)
+
+        per_member = fact.groupBy(id_col).agg(F.count(F.lit(1)).alias("facts"))
+        named = per_member.join(copied_if_small(dimension.select(id_col, key), dimension, id_col), id_col)
+        lines = line_keys.where(F.col(key).isNotNull())
+        return listed(dimension, members=1).unionByName(listed(lines, lines=1)).unionByName(listed(named, facts="facts"))
+
+    codes = staging.select(F.col("stockcode").alias("stock_code"))
+    numbers = staging.select(customer_number("customerid").alias("customer_number"))
+    both = counts("product", products, "product_id", "stock_code", codes).unionByName(
+        counts("customer", customers, "customer_id", "customer_number", numbers)
     )
-    return products_out.unionByName(customers_out)
+    sums = [F.sum(name).alias(name) for name in ("members", "staged_lines", "fact_rows")]
+    return both.groupBy("kind", "lookup_key").agg(*sums).where(F.col("members") > 1)
 
 
 def fact_inflation_audit(staging: DataFrame, fact: DataFrame) -> DataFrame:
